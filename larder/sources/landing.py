@@ -20,10 +20,12 @@ def feed_of(path: Column, area: str = "landing") -> Column:
     return F.when(f != "", f)
 
 
-def pages(api_page: DataFrame) -> DataFrame:
-    """Distinct landed pages with their feed."""
-    return api_page.select("file_path", "landed_at", "length", "body").distinct() \
-        .withColumn("feed", feed_of(F.col("file_path")))
+def pages(api_page: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Landed pages with their feed; exactly repeated listing rows count once (``dedupe``).
+    Streams pass ``dedupe=False``: each landed file arrives once."""
+    pg = api_page.select("file_path", "landed_at", "length", "body")
+    pg = pg.distinct() if dedupe else pg
+    return pg.withColumn("feed", feed_of(F.col("file_path")))
 
 
 def _list_field(feed: Column) -> Column:
@@ -48,19 +50,24 @@ def with_reason(pg: DataFrame) -> DataFrame:
     return pg.withColumn("reason", reason)
 
 
-def valid_pages(api_page: DataFrame, feed: str) -> DataFrame:
+def valid_pages(api_page: DataFrame, feed: str, dedupe: bool = True) -> DataFrame:
     """Readable pages of one feed (quarantined pages are left out)."""
-    pg = pages(api_page).where(F.col("feed") == feed)
+    pg = pages(api_page, dedupe).where(F.col("feed") == feed)
     return with_reason(pg).where(F.col("reason").isNull()).drop("reason")
 
 
-def records(api_page: DataFrame, feed: str, schema: T.StructType | None = None) -> DataFrame:
-    """One row per record of the feed's list field: file_path, landed_at and the record fields."""
+def records(api_page: DataFrame, feed: str, schema: T.StructType | None = None, dedupe: bool = True,
+            with_pos: bool = False) -> DataFrame:
+    """One row per record of the feed's list field: file_path, landed_at and the record fields
+    (and ``record_no``, the record's position in its page, when ``with_pos``)."""
     field, default_schema = FEEDS[feed]
     schema = schema or default_schema
     page_schema = T.StructType([T.StructField(field, T.ArrayType(schema), True)])
-    pg = valid_pages(api_page, feed)
+    pg = valid_pages(api_page, feed, dedupe)
     parsed = pg.select("file_path", "landed_at", F.from_json("body", page_schema).alias("__p"))
+    if with_pos:
+        return parsed.select("file_path", "landed_at", F.posexplode(f"__p.{field}").alias("record_no", "__r")) \
+            .select("file_path", "landed_at", "record_no", "__r.*")
     return parsed.select("file_path", "landed_at", F.explode(f"__p.{field}").alias("__r")) \
         .select("file_path", "landed_at", "__r.*")
 
