@@ -219,3 +219,51 @@ def export_bundle(spark: SparkSession, root: str, mode: str = "incremental", as_
         n = spark.read.options(header="true", sep=sep, quote='"', escape='"', multiLine="true").csv(path).count()
         rows.append((name, n))
     return spark.createDataFrame(rows, "file string, row_count long")
+
+
+# ---- named feeds ---------------------------------------------------------------------------
+
+def export_users_all(spark, root: str, as_of=None) -> DataFrame:
+    """Profile of every contactable user (35 columns)."""
+    return export_users(spark, root, mode="all", as_of=as_of)
+
+
+def export_users_incremental(spark, root: str, as_of=None) -> DataFrame:
+    """Profiles of users with a deal, delivery, registration, access or referral since the hour
+    six hours before as_of."""
+    return export_users(spark, root, mode="incremental", as_of=as_of)
+
+
+def export_users_day(spark, root: str, as_of=None) -> DataFrame:
+    return export_users(spark, root, mode="day", as_of=as_of)
+
+
+def export_users_month(spark, root: str, as_of=None) -> DataFrame:
+    return export_users(spark, root, mode="month", as_of=as_of)
+
+
+def export_carts_all(spark, root: str, as_of=None) -> DataFrame:
+    """Every delivered cart of a contactable user."""
+    return export_carts(spark, root, mode="all", as_of=as_of)
+
+
+def export_carts_incremental(spark, root: str, as_of=None) -> DataFrame:
+    """Delivered carts updated or delivered since the start of the previous hour."""
+    return export_carts(spark, root, mode="incremental", as_of=as_of)
+
+
+def export_carts_day(spark, root: str, as_of=None) -> DataFrame:
+    return export_carts(spark, root, mode="day", as_of=as_of)
+
+
+def export_carts_month(spark, root: str, as_of=None) -> DataFrame:
+    return export_carts(spark, root, mode="month", as_of=as_of)
+
+
+def export_abandoned_carts(spark, root: str, as_of=None) -> DataFrame:
+    """Users whose latest pictured cart is still started and was updated in the last two days."""
+    return export_abandoned(spark, root, mode="all", as_of=as_of)
+
+
+def export_abandoned_carts_incremental(spark, root: str, as_of=None) -> DataFrame:
+    return export_abandoned(spark, root, mode="incremental", as_of=as_of)
