@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from larder.functions.text import normalize_postcode, picture_url
 from larder.functions.time import epoch_date, hour_floor, midnight, to_epoch
 from larder.operators.links import audit_emails, cart_coupons, product_incidents, reassignments
-from larder.operators.ranking import desc_nulls_first_key, first_rank_flag
+from larder.operators.ranking import desc_nulls_first_key
 from larder.operators.sizing import fixed
 from larder.session import resolve_as_of
 from larder.sources.tables import Tables
@@ -42,7 +42,8 @@ def _tables(spark_or_t, root=None) -> Tables:
 
 # ---- bases ---------------------------------------------------------------------------------
 
-def carts_with_orders(spark, root: str | None = None, *, cart_cols=None, require_user: bool = True, non_deleted: bool = True) -> DataFrame:
+def carts_with_orders(spark, root: str | None = None, *, cart_cols=None, require_user: bool = True, non_deleted: bool = True,
+                      user_cols: dict | None = None) -> DataFrame:
     """Carts joined to their cash order (inner) and, optionally, to an existing user (inner).
 
     Adds ``user_id`` and the order columns prefixed ``co_``. ``non_deleted`` keeps status not
@@ -61,15 +62,18 @@ def carts_with_orders(spark, root: str | None = None, *, cart_cols=None, require
         F.col("finish_datetime").alias("co_finish_datetime"))
     out = cart.join(co, cart["cash_order_id"] == co["__co_id"], "inner").drop("__co_id")
     if require_user:
-        users = t.read("app_user", "id").withColumnRenamed("id", "__u_id")
+        extra = user_cols or {}
+        users = t.read("app_user", "id", *extra).select(F.col("id").alias("__u_id"),
+                                                       *[F.col(c).alias(a) for c, a in extra.items()])
         out = out.join(users, out["user_id"] == users["__u_id"], "inner").drop("__u_id")
     return out
 
 
-def kept_carts(spark, root: str | None = None, *, cart_cols=None) -> DataFrame:
-    """Non-deleted carts whose cash order and order user exist: the carts every profile counts."""
+def kept_carts(spark, root: str | None = None, *, cart_cols=None, user_cols: dict | None = None) -> DataFrame:
+    """Non-deleted carts whose cash order and order user exist: the carts every profile counts.
+    ``user_cols`` maps user columns to carry to their names (the user join is there anyway)."""
     t = _tables(spark, root)
-    return carts_with_orders(t, cart_cols=cart_cols, require_user=True, non_deleted=True)
+    return carts_with_orders(t, cart_cols=cart_cols, require_user=True, non_deleted=True, user_cols=user_cols)
 
 
 # ---- link-table metrics --------------------------------------------------------------------
@@ -94,14 +98,20 @@ def city_country(spark, root: str | None = None) -> DataFrame:
             .groupBy("city").agg(F.min(mapped).alias("country")))
 
 
+def incident_flags(problem_types) -> tuple:
+    """(any non-empty audit problem type, any listed incident type) of a cart's audit e-mails,
+    computed on the cart row itself."""
+    real = F.filter(problem_types, lambda x: x.isNotNull() & (x != ""))
+    return F.size(real) > 0, F.exists(real, lambda x: x.isin(*INCIDENT_TYPES))
+
+
 def cart_incidents(spark, root: str | None = None) -> DataFrame:
     """Per cart with a non-empty audit problem type: any listed incident, else only other types."""
     t = _tables(spark, root)
-    ae = audit_emails(t.read("cart", "id", "problem_types"))
-    ae = ae.where(F.col("problem_type").isNotNull() & (F.col("problem_type") != ""))
-    return (ae.groupBy("cart_id")
-            .agg(F.bool_or(F.col("problem_type").isin(*INCIDENT_TYPES)).alias("has_incidence"))
-            .withColumn("has_other_incidence", ~F.col("has_incidence")))
+    cart = t.read("cart", "id", "problem_types")
+    any_, listed = incident_flags(F.col("problem_types"))
+    return cart.where(any_).select(F.col("id").alias("cart_id"), listed.alias("has_incidence"),
+                                   (~listed).alias("has_other_incidence"))
 
 
 def product_incident_carts(spark, root: str | None = None) -> DataFrame:
@@ -208,16 +218,11 @@ def resolve_geo(df: DataFrame, t: Tables, home_col: str = "home_postalcode_id")
     return j.drop(*d.columns, *h.columns, *cc.columns)
 
 
-def _with_home(spark, root: str | None = None, *, carts: DataFrame) -> DataFrame:
-    t = _tables(spark, root)
-    users = t.read("app_user", "id", "postalcode_id").toDF("__hu_id", "home_postalcode_id")
-    return carts.join(users, carts["user_id"] == users["__hu_id"], "left").drop("__hu_id")
-
-
 def resolve_cart_geo(spark, root: str | None = None) -> DataFrame:
     t = _tables(spark, root)
-    carts = kept_carts(t, cart_cols=["id", "cash_order_id", "status", "delivery_postalcode_id"])
-    g = resolve_geo(_with_home(t, carts=carts), t)
+    carts = kept_carts(t, cart_cols=["id", "cash_order_id", "status", "delivery_postalcode_id"],
+                       user_cols={"postalcode_id": "home_postalcode_id"})
+    g = resolve_geo(carts, t)
     return g.select(F.col("id").alias("cart_id"), "city", "raw_postal_code", "country", "postal_code")
 
 
@@ -330,15 +335,22 @@ def abandoned_cart_items(spark, root: str | None = None, *, as_of=None, picture_
 
 
 def _latest_cart_rows(spark, root: str | None = None, *, as_of=None, items: DataFrame | None = None) -> DataFrame:
-    """Per user, the rank-1 carts among carts with pictured items in the last ten days, by
-    last_update, item count and cart id (descending, nulls first; ties kept)."""
+    """Per user, the rank-1 cart among carts with pictured items in the last ten days, by
+    last_update, item count and cart id (descending, nulls first), with all its columns.
+
+    The key ends in the cart id and a cart belongs to one user, so rank 1 is one cart: a grouped
+    max of (key, row) picks it in one aggregation, combined map-side for users with many carts.
+    """
     t = _tables(spark, root)
     items = abandoned_cart_items(t, as_of=as_of) if items is None else items
     carts = carts_with_orders(t, cart_cols=["id", "cash_order_id", "status", "last_update", "date_started"],
-                              require_user=True, non_deleted=False)
+                              require_user=True, non_deleted=False).select("id", "user_id", "status", "last_update",
+                                                                           "date_started")
     j = carts.join(items, carts["id"] == items["cart_id"], "inner").drop(carts["id"])
-    ranked = first_rank_flag(j, ["user_id"], ["last_update", "total_products", "cart_id"], "__top")
-    return ranked.where("__top").drop("__top")
+    cols = [c for c in j.columns if c != "user_id"]
+    key = desc_nulls_first_key(j, "last_update", "total_products", "cart_id")
+    top = j.groupBy("user_id").agg(F.max(F.struct(key.alias("__k"), *[F.col(c) for c in cols])).alias("__t"))
+    return top.select("user_id", *[F.col(f"__t.{c}").alias(c) for c in cols])
 
 
 def latest_cart_per_user(spark, root: str | None = None, *, as_of=None) -> DataFrame:
@@ -375,73 +387,97 @@ FACT_CART_COLS = ["id", "cash_order_id", "shop_id", "delivery_postalcode_id", "s
                   "expected_delivering_time"]
 
 
-def cart_facts(spark, root: str | None = None) -> DataFrame:
-    """Per kept cart: both last-cart ranks, geography, amounts, coupon, assigned-shopper rating,
-    company and the express, on-time and incident flags. A cart with two bills by its shopper
-    appears twice, as the profile always counted it."""
-    t = _tables(spark, root)
-    carts = kept_carts(t, cart_cols=FACT_CART_COLS)
+def _last_keys(df: DataFrame) -> DataFrame:
+    """Add the ordering keys of the two 'last cart' rankings (greater = ranked first):
+    ``__ka`` delivered first, then slot start (missing counts 0), delivery, update and id;
+    ``__kb`` expected delivery, update and id; all descending with nulls first."""
+    df = df.withColumn("__ka", desc_nulls_first_key(df, F.col("status") == "delivered",
+                                                    F.coalesce(F.col("slot_start"), F.lit(0).cast("long")),
+                                                    "date_delivered", "last_update", "id"))
+    return df.withColumn("__kb", desc_nulls_first_key(df, "expected_delivering_time", "last_update", "id"))
+
+
+def _facts_base(t: Tables) -> DataFrame:
+    """Kept carts with every per-cart fact of the profile, one row per cart and matching bill."""
+    carts = kept_carts(t, cart_cols=FACT_CART_COLS + ["problem_types"],
+                       user_cols={"postalcode_id": "home_postalcode_id"})
     slot = _slot(t)
     bills = t.read("shopper_bill", "cart_id", "shopper_id", "rating").toDF("__b_cart", "__b_shopper", "rating")
     shop = fixed(t.read("shop", "id", "company_id", "company_name").toDF("__s_id", "company_id", "company_name"))
     coupon = coupon_per_cart(t).toDF("__cc_cart", "coupon_code")
-    inc = cart_incidents(t).toDF("__i_cart", "__has_inc", "__has_other")
     pinc = product_incident_carts(t).toDF("__pi_cart")
     resched = rescheduled_carts(t).toDF("__r_cart")
-    j = (carts.join(slot, carts["shopper_timeslot_id"] == slot["__slot_id"], "left")
-         .join(bills, (F.col("id") == F.col("__b_cart")) & (F.col("slot_shopper_id") == F.col("__b_shopper")), "left")
-         .join(coupon, F.col("id") == F.col("__cc_cart"), "left")
-         .join(inc, F.col("id") == F.col("__i_cart"), "left")
+    j = (carts.join(coupon, F.col("id") == F.col("__cc_cart"), "left")
          .join(pinc, F.col("id") == F.col("__pi_cart"), "left")
          .join(resched, F.col("id") == F.col("__r_cart"), "left")
+         .join(slot, F.col("shopper_timeslot_id") == F.col("__slot_id"), "left")
+         .join(bills, (F.col("id") == F.col("__b_cart")) & (F.col("slot_shopper_id") == F.col("__b_shopper")), "left")
          .join(shop, F.col("shop_id") == F.col("__s_id"), "left"))
-    j = resolve_geo(_with_home(t, carts=j), t)
+    j = resolve_geo(j, t)
     j = _delivery_flags(_amounts(j))
-    j = (j.withColumn("has_incidence", F.coalesce(F.col("__has_inc"), F.lit(False)))
-         .withColumn("has_other_incidence", F.coalesce(F.col("__has_other"), F.lit(False)))
+    any_problem, listed = incident_flags(F.col("problem_types"))
+    j = (j.withColumn("has_incidence", listed)
+         .withColumn("has_other_incidence", any_problem & ~listed)
          .withColumn("has_product_incidence", F.col("__pi_cart").isNotNull())
          .withColumn("has_reschedules", F.col("__r_cart").isNotNull())
          .withColumn("ors", F.when(F.col("status") == "delivered", 1).otherwise(0)))
-    j = first_rank_flag(j, ["user_id"], [F.col("status") == "delivered",
-                                         F.coalesce(F.col("slot_start"), F.lit(0).cast("long")),
-                                         "date_delivered", "last_update", "id"], "is_last")
-    j = first_rank_flag(j, ["user_id"], ["expected_delivering_time", "last_update", "id"], "is_last_any")
-    return j.select(F.col("id").alias("cart_id"), "user_id", "status", "is_last", "is_last_any", "city", "country",
-                    "raw_postal_code", "postal_code", "ors", "date_delivered", "last_update", "price_p", "discount_p",
-                    "gmv_p", F.col("co_device_method").alias("device_method"), "coupon_code", "rating", "company_id",
-                    "company_name", "express", "otd", "has_incidence", "has_other_incidence",
-                    "has_product_incidence", "has_reschedules")
-
-
-def user_rollup(spark, root: str | None = None, *, facts: DataFrame | None = None) -> DataFrame:
+    return _last_keys(j)
+
+
+def user_last_keys(spark, root: str | None = None) -> DataFrame:
+    """Per user, the greatest keys of both 'last cart' rankings, from a narrow plan of kept carts.
+    A grouped max: partial aggregation splits users with very many carts."""
+    t = _tables(spark, root)
+    carts = kept_carts(t, cart_cols=["id", "cash_order_id", "status", "shopper_timeslot_id", "date_delivered",
+                                     "last_update", "expected_delivering_time"])
+    slot = t.read("shopper_timeslot", "id", "start_datetime").toDF("__sid", "slot_start")
+    c = _last_keys(carts.join(slot, carts["shopper_timeslot_id"] == slot["__sid"], "left"))
+    return c.groupBy("user_id").agg(F.max("__ka").alias("__ma"), F.max("__kb").alias("__mb"))
+
+
+FACT_COLUMNS = ["cart_id", "user_id", "status", "is_last", "is_last_any", "city", "country", "raw_postal_code",
+                "postal_code", "ors", "date_delivered", "last_update", "price_p", "discount_p", "gmv_p", "device_method",
+                "coupon_code", "rating", "company_id", "company_name", "express", "otd", "has_incidence",
+                "has_other_incidence", "has_product_incidence", "has_reschedules"]
+
+
+def cart_facts(spark, root: str | None = None) -> DataFrame:
+    """Per kept cart: both last-cart rank-1 flags, geography, amounts, coupon, assigned-shopper
+    rating, company and the express, on-time and incident flags. A cart with two bills by its
+    shopper appears twice (both rows rank first), as the profile always counted it."""
+    t = _tables(spark, root)
+    j = _facts_base(t).join(user_last_keys(t), "user_id")
+    j = j.withColumn("is_last", F.col("__ka") == F.col("__ma")).withColumn("is_last_any", F.col("__kb") == F.col("__mb"))
+    return j.select(F.col("id").alias("cart_id"), *[F.col("co_device_method").alias(c) if c == "device_method" else c
+                                                    for c in FACT_COLUMNS[1:]])
+
+
+def user_rollup(spark, root: str | None = None) -> DataFrame:
     """One row per user with a kept cart: lifetime counts and sums, first and last dates, the
-    attributes of the last cart and the profile flags."""
+    attributes of the last cart and the profile flags.
+
+    One grouped aggregation: the last cart's attributes come from the max of (ranking key,
+    attributes), so no per-user window or join back is needed and a user with very many carts is
+    combined map-side. Rows tied at rank 1 are copies of one cart (a second bill), so they differ
+    only in rating, and the struct order keeps the greatest rating as a per-column max would.
+    """
     t = _tables(spark, root)
-    facts = cart_facts(t) if facts is None else facts
+    f = _facts_base(t)
     svc = fixed(serviceable_postcodes(t).toDF("__svc"))
-    f = facts.join(svc, facts["postal_code"] == svc["__svc"], "left")
-    last = F.col("is_last")
+    f = f.join(svc, f["postal_code"] == svc["__svc"], "left")
     delivered = F.col("status") == "delivered"
     zero = F.lit(0).cast("decimal(18,2)")
-
-    def at_last(c):
-        return F.max(F.when(last, F.col(c)))
-
-    def any_(cond):
-        return F.bool_or(F.coalesce(cond, F.lit(False)))
-
-    not_otd = (F.when(~last, F.lit(False)).when(~delivered, F.lit(False)).when(~F.col("otd"), F.lit(True))
-               .when(F.col("has_reschedules"), F.lit(True)).otherwise(F.lit(False)))
-    incidence = (F.when(~last, F.lit(False)).when(~delivered, F.lit(False))
-                 .when(F.col("has_incidence") | F.col("has_other_incidence") | F.col("has_product_incidence"), F.lit(True))
-                 .otherwise(F.lit(False)))
+    last_attrs = F.struct(F.col("__ka").alias("k"), F.col("rating"), F.col("city"), F.col("postal_code"),
+                          F.col("co_device_method").alias("device_method"), F.col("coupon_code"), F.col("status"),
+                          F.col("company_name"), F.col("otd"), F.col("has_reschedules"), F.col("has_incidence"),
+                          F.col("has_other_incidence"), F.col("has_product_incidence"))
     gmv = F.sum(F.coalesce("price_p", zero) - F.coalesce("discount_p", zero))
     ors = F.sum("ors")
     m = "decimal(18,2)"
-    return f.groupBy("user_id").agg(
+    g = f.groupBy("user_id").agg(
         F.max("__svc").isNotNull().alias("service_available"),
-        at_last("city").alias("city"),
-        at_last("postal_code").alias("postal_code"),
+        F.max(last_attrs).alias("__last"),
+        F.max(F.struct(F.col("__kb").alias("k"), F.col("status"))).alias("__last_any"),
         ors.cast("long").alias("ors"),
         F.min("date_delivered").alias("first_delivered"),
         F.max("date_delivered").alias("last_delivered"),
@@ -449,17 +485,22 @@ def user_rollup(spark, root: str | None = None, *, facts: DataFrame | None = Non
         F.sum("price_p").cast(m).alias("price"),
         F.sum("discount_p").cast(m).alias("discount"),
         gmv.cast(m).alias("gmv"),
-        at_last("device_method").alias("device_method"),
         F.when(ors == 0, F.lit(None)).otherwise(F.round(gmv / ors, 2)).cast(m).alias("avg_cart"),
-        at_last("coupon_code").alias("coupon_code"),
-        at_last("rating").alias("last_rating"),
         (F.count_distinct(F.when(delivered, F.col("company_id"))) > 1).alias("multitienda"),
-        (~F.max(F.when(last & delivered, F.col("company_name"))).isin(*NO_MARKUP_COMPANIES)).alias("last_with_markup"),
-        any_(F.col("express")).alias("express"),
-        any_(not_otd).alias("last_not_otd"),
-        any_(F.col("is_last_any") & (F.col("status") == "canceled")).alias("last_canceled"),
-        any_(incidence).alias("last_order_incidence"),
-    )
+        F.bool_or(F.coalesce(F.col("express"), F.lit(False))).alias("express"))
+    last = F.col("__last")
+    last_delivered = last["status"] == "delivered"
+    return g.select(
+        "user_id", "service_available", last["city"].alias("city"), last["postal_code"].alias("postal_code"), "ors",
+        "first_delivered", "last_delivered", "last_deal", "price", "discount", "gmv",
+        last["device_method"].alias("device_method"), "avg_cart", last["coupon_code"].alias("coupon_code"),
+        last["rating"].alias("last_rating"), "multitienda",
+        (~F.when(last_delivered, last["company_name"]).isin(*NO_MARKUP_COMPANIES)).alias("last_with_markup"),
+        "express",
+        (last_delivered & (F.coalesce(~last["otd"], F.lit(False)) | last["has_reschedules"])).alias("last_not_otd"),
+        (F.col("__last_any")["status"] == "canceled").alias("last_canceled"),
+        (last_delivered & (last["has_incidence"] | last["has_other_incidence"] | last["has_product_incidence"]))
+        .alias("last_order_incidence"))
 
 
 def last_order_per_user(spark, root: str | None = None) -> DataFrame:
