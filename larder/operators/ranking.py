@@ -30,12 +30,13 @@ def desc_nulls_first_key(df: DataFrame, *exprs: Column | str) -> Column:
     Each part becomes (is_null, value with nulls replaced), so the struct has no null fields and
     compares and equals correctly.
     """
+    cols = [F.col(e) if isinstance(e, str) else e for e in exprs]
+    # One analysis for all parts' types.
+    types = df.select(*[c.alias(f"x{i}") for i, c in enumerate(cols)]).schema
     parts = []
-    for i, e in enumerate(exprs):
-        col = F.col(e) if isinstance(e, str) else e
-        dtype = df.select(col.alias("x")).schema["x"].dataType
+    for i, col in enumerate(cols):
         parts.append(col.isNull().alias(f"n{i}"))
-        parts.append(F.coalesce(col, _zero(dtype)).alias(f"v{i}"))
+        parts.append(F.coalesce(col, _zero(types[f"x{i}"].dataType)).alias(f"v{i}"))
     return F.struct(*parts)
 
 

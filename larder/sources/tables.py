@@ -18,12 +18,17 @@ class Tables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # One relation per table for the life of this handle: the file listing and footer read
+        # happen once per job, not once per branch of the plan.
+        self._relations: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
 
     def read(self, name: str, *cols: str) -> DataFrame:
-        df = self.spark.read.parquet(self.path(name))
+        df = self._relations.get(name)
+        if df is None:
+            df = self._relations[name] = self.spark.read.parquet(self.path(name))
         return df.select(*cols) if cols else df
 
     def __getattr__(self, name: str):
