@@ -41,8 +41,24 @@ def calls_table(recs: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFram
     return replay_upsert(kept.withColumn("run", F.col("landed_at")), ["id"]).select(*CALL_COLUMNS)
 
 
-def load_calls(spark, root: str) -> DataFrame:
-    return calls_table(call_records(Tables(spark, root).read("api_page")))
+def load_calls(spark, root: str, state_dir: str | None = None, ledger_dir: str | None = None) -> DataFrame:
+    """The calls table after loading every landed call page not yet consumed.
+
+    The table state and the ledger of consumed files live under ``state_dir`` and ``ledger_dir``
+    (by default a fresh folder in the shared folder, i.e. a load from an empty table). The state
+    keeps each stored record's landing, so merging a later run, or rerunning, gives the same table
+    as one run over all landings."""
+    from larder.plans.jobs import run_load
+    from larder.streaming.calls import kept_calls, merge_calls
+
+    work = new_work_dir(spark, "calls-load") if state_dir is None or ledger_dir is None else None
+    state_dir = state_dir or f"{work}/table"
+    ledger_dir = ledger_dir or f"{work}/ledger"
+    pages = Tables(spark, root).read("api_page").where(F.col("file_path").startswith("landing/calls/"))
+    state = run_load(spark, pages, state_dir, ledger_dir, lambda prev, new: merge_calls(prev, kept_calls(new)))
+    if state is None:
+        return spark.createDataFrame([], call_records(pages).select(*CALL_COLUMNS).schema)
+    return state.select(*CALL_COLUMNS)
 
 
 def latest_calls(recs: DataFrame, cols: list[str] = CALL_COLUMNS) -> DataFrame:

@@ -242,9 +242,16 @@ def export_users_month(spark, root: str, as_of=None) -> DataFrame:
     return export_users(spark, root, mode="month", as_of=as_of)
 
 
-def export_carts_all(spark, root: str, as_of=None) -> DataFrame:
-    """Every delivered cart of a contactable user."""
-    return export_carts(spark, root, mode="all", as_of=as_of)
+def write_feed(spark, df: DataFrame, name: str, out_path: str | None = None) -> DataFrame:
+    """Write a feed as one headed comma-separated file (in a fresh shared folder by default) and
+    return the feed."""
+    write_csv(df, out_path or f"{new_work_dir(spark, 'crm-feed')}/{name}")
+    return df
+
+
+def export_carts_all(spark, root: str, as_of=None, out_path: str | None = None) -> DataFrame:
+    """Every delivered cart of a contactable user, written as one CSV file."""
+    return write_feed(spark, export_carts(spark, root, mode="all", as_of=as_of), "carts", out_path)
 
 
 def export_carts_incremental(spark, root: str, as_of=None) -> DataFrame:
@@ -260,9 +267,10 @@ def export_carts_month(spark, root: str, as_of=None) -> DataFrame:
     return export_carts(spark, root, mode="month", as_of=as_of)
 
 
-def export_abandoned_carts(spark, root: str, as_of=None) -> DataFrame:
-    """Users whose latest pictured cart is still started and was updated in the last two days."""
-    return export_abandoned(spark, root, mode="all", as_of=as_of)
+def export_abandoned_carts(spark, root: str, as_of=None, out_path: str | None = None) -> DataFrame:
+    """Users whose latest pictured cart is still started and was updated in the last two days,
+    written as one CSV file."""
+    return write_feed(spark, export_abandoned(spark, root, mode="all", as_of=as_of), "abandoned", out_path)
 
 
 def export_abandoned_carts_incremental(spark, root: str, as_of=None) -> DataFrame:

@@ -21,7 +21,8 @@ PAGE_SCHEMA = "file_path string, landed_at timestamp, length long, body string"
 STATE_KEYS = ["file_path", "landed_at", "record_no"]
 
 
-def _kept(batch: DataFrame, lookback_days: int) -> DataFrame:
+def kept_calls(batch: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """Call records of readable pages started since midnight ``lookback_days`` before their landing."""
     recs = landing.records(batch, "calls", with_pos=True)
     return recs.where(F.col("started_at") >= epoch_of_midnight_days_before(F.col("landed_at"), lookback_days))
 
@@ -39,7 +40,7 @@ def run_call_stream(spark: SparkSession, landing_dir: str, state_dir: str, check
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         prev = table.read(before=batch_id)
-        table.write(merge_calls(prev, _kept(batch, lookback_days)), batch_id)
+        table.write(merge_calls(prev, kept_calls(batch, lookback_days)), batch_id)
 
     stream = (spark.readStream.schema(PAGE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
               .option("maxFileAge", "36500d").parquet(landing_dir))
