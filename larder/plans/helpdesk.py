@@ -131,9 +131,28 @@ def conversations_by_month(spark, root: str, year: int = 2024, month: int = 1, d
     return latest.where(cond).select("id", "mailbox_id", "status", "user_updated_at")
 
 
-def load_mailboxes(spark, root: str) -> DataFrame:
-    """The mailbox table replaced by the records of the newest mailbox landing."""
-    recs = landing.records(Tables(spark, root).read("api_page"), "mailboxes")
-    newest = recs.agg(F.max("landed_at").alias("__newest"))
+MAILBOX_COLUMNS = ["id", "name", "email", "slug", "created_at"]
+
+
+def newest_mailboxes(pages: DataFrame) -> DataFrame:
+    """Records of the newest readable mailbox landing."""
+    recs = landing.records(pages, "mailboxes")
+    newest = landing.valid_pages(pages, "mailboxes").agg(F.max("landed_at").alias("__newest"))
     return recs.join(F.broadcast(newest), recs["landed_at"] == newest["__newest"]) \
         .select("id", "name", "email", "slug", F.col("createdAt").alias("created_at"))
+
+
+def merge_mailboxes(prev: DataFrame | None, new_pages: DataFrame) -> DataFrame:
+    """Replace the table with the newest readable landing among the pending pages, if any."""
+    if prev is not None and landing.valid_pages(new_pages, "mailboxes").limit(1).count() == 0:
+        return prev
+    return newest_mailboxes(new_pages)
+
+
+def load_mailboxes(spark, root: str, state_dir: str | None = None, ledger_dir: str | None = None) -> DataFrame:
+    """The mailbox table replaced by the records of the newest mailbox landing."""
+    from larder.plans.jobs import run_load, work_dirs
+    state_dir, ledger_dir = work_dirs(spark, "mailboxes", state_dir, ledger_dir)
+    pages = Tables(spark, root).read("api_page").where(F.col("file_path").startswith("landing/mailboxes/"))
+    state = run_load(spark, pages, state_dir, ledger_dir, merge_mailboxes)
+    return newest_mailboxes(pages.limit(0)) if state is None else state.select(*MAILBOX_COLUMNS)

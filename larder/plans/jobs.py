@@ -19,6 +19,15 @@ from larder.streaming.state import VersionedTable
 LEDGER_KEYS = ["file_path", "length", "landed_at"]
 
 
+def work_dirs(spark: SparkSession, name: str, state_dir: str | None, ledger_dir: str | None) -> tuple[str, str]:
+    """The given state and ledger folders, or both under a fresh folder of the shared folder."""
+    if state_dir is not None and ledger_dir is not None:
+        return state_dir, ledger_dir
+    from larder.session import new_work_dir
+    w = new_work_dir(spark, name)
+    return state_dir or f"{w}/table", ledger_dir or f"{w}/ledger"
+
+
 def read_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame | None:
     jvm = spark._jvm
     path = jvm.org.apache.hadoop.fs.Path(ledger_dir)
