@@ -8,6 +8,7 @@ changes nothing; a run that fails before the ledger append is simply repeated.
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,8 +51,10 @@ def run_load(spark: SparkSession, landed: DataFrame, state_dir: str, ledger_dir:
         if new.limit(1).count() == 0:
             return table.read()
         versions = table.versions()
+        version = (versions[-1] + 1) if versions else 0
         prev = table.read()
-        table.write(merge(prev, new), (versions[-1] + 1) if versions else 0)
+        takes_version = len(inspect.signature(merge).parameters) >= 3
+        table.write(merge(prev, new, version) if takes_version else merge(prev, new), version)
         file_versions(new).write.mode("append").parquet(ledger_dir)
     finally:
         new.unpersist()

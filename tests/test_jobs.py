@@ -34,3 +34,19 @@ def test_carts_feed_csv_round_trip(spark, sf001, tmp_path):
     assert len(files) == 1
     back = spark.read.options(header="true", escape='"', multiLine="true").csv(path)
     assert back.columns == df.columns and back.count() == df.count()
+
+
+def test_survey_load_in_two_runs_equals_one(spark, sf001, tmp_path):
+    from larder.plans import surveys
+    pages = spark.read.parquet(f"{sf001}/api_page.parquet").where(F.col("file_path").startswith("landing/surveys/"))
+    first_pull = pages.agg(F.min("landed_at")).first()[0]
+    half, full = str(tmp_path / "half"), str(tmp_path / "full")
+    pages.where(F.col("landed_at") == F.lit(first_pull)).write.parquet(f"{half}/api_page.parquet")
+    pages.write.parquet(f"{full}/api_page.parquet")
+    state, ledger = str(tmp_path / "t"), str(tmp_path / "l")
+    surveys.run_survey_load(spark, half, state, ledger)
+    two_table, two_log = surveys.run_survey_load(spark, full, state, ledger)
+    one_table, one_log = surveys.run_survey_load(spark, full, str(tmp_path / "t1"), str(tmp_path / "l1"))
+    for a, b in [(two_table, one_table), (two_log, one_log)]:
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    assert two_log.count() > 0
