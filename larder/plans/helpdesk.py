@@ -54,9 +54,16 @@ def flatten_conversations(spark, root: str) -> DataFrame:
     return conversation_rows(Tables(spark, root).read("api_page")).select(*CONVERSATION_COLUMNS, "file_path")
 
 
-def _history(api_page: DataFrame, lookback_days: int = LOOKBACK_DAYS):
-    """(final table, snapshot) of the conversation load replayed over every pull."""
+def conversation_history(api_page: DataFrame, prev: DataFrame | None = None, lookback_days: int = LOOKBACK_DAYS):
+    """(table, snapshot rows) after replaying the conversation load over the pulls of ``api_page``
+    on top of the stored rows ``prev`` (None: an empty table).
+
+    Stored rows enter as run 0: the first new non-empty run may close them (a row that outlived
+    an earlier run can no longer close, since the cutoff only grows) and later runs snapshot them
+    while they stay open. Snapshot rows are produced for the new runs only.
+    """
     rows = conversation_rows(api_page)
+
     def cutoff_of(ts):
         return F.timestamp_seconds(epoch_of_midnight_days_before(ts, lookback_days))
 
@@ -68,7 +75,9 @@ def _history(api_page: DataFrame, lookback_days: int = LOOKBACK_DAYS):
         .withColumn("active_date", F.to_date(F.col("run") - F.expr(f"INTERVAL {SNAPSHOT_SHIFT_HOURS} HOURS")))
     runs = F.broadcast(runs)
     last_no = runs.agg(F.max("run_no").alias("last_no"))
-    b = batch.join(runs.select("run", "run_no"), batch["landed_at"] == runs["run"]).drop("run")
+    b = batch.join(runs.select("run", "run_no"), batch["landed_at"] == runs["run"]).select(*CONVERSATION_COLUMNS, "run_no")
+    if prev is not None:
+        b = prev.select(*CONVERSATION_COLUMNS, F.lit(0).alias("run_no")).unionByName(b)
     # A chain is the history of one stored id. A null id is never deleted, so null-id rows of a
     # run form chains of their own that later runs never replace.
     loose = F.concat(F.lit("~"), F.col("run_no").cast("string"), F.lit("#"),
@@ -102,12 +111,43 @@ def _history(api_page: DataFrame, lookback_days: int = LOOKBACK_DAYS):
     return final, snapshot
 
 
-def load_conversations(spark, root: str) -> DataFrame:
-    return _history(Tables(spark, root).read("api_page"))[0]
-
-
-def snapshot_active_conversations(spark, root: str) -> DataFrame:
-    return _history(Tables(spark, root).read("api_page"))[1]
+def run_conversation_load(spark, root: str, state_dir: str | None = None, ledger_dir: str | None = None,
+                          snapshot_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Load the pending conversation pulls onto the stored table, append the new (active_date, id)
+    snapshot pairs (partitioned by active_date, one folder per table version so a repeated run
+    rewrites rather than duplicates), then write the table. Returns the table and the snapshot."""
+    from larder.plans.jobs import read_ledger, run_load, work_dirs
+    state_dir, ledger_dir = work_dirs(spark, "conversations", state_dir, ledger_dir)
+    snapshot_dir = snapshot_dir or state_dir.rstrip("/") + "-snapshot"
+    pages = Tables(spark, root).read("api_page").where(F.col("file_path").startswith("landing/conversations/"))
+
+    def merge(prev, new_pages, version):
+        table, snap = conversation_history(new_pages, prev)
+        recorded = read_ledger(spark, snapshot_dir)
+        if recorded is not None:
+            snap = snap.join(recorded.select("active_date", "id"),
+                             (snap["active_date"] == recorded["active_date"]) & (snap["id"] == recorded["id"]),
+                             "left_anti")
+        snap.write.mode("overwrite").partitionBy("active_date").parquet(f"{snapshot_dir}/v={version}")
+        return table
+
+    state = run_load(spark, pages, state_dir, ledger_dir, merge)
+    empty_table, empty_snap = conversation_history(pages.limit(0))
+    snap = read_ledger(spark, snapshot_dir)
+    snap = empty_snap if snap is None else snap.select("active_date", "id").distinct()
+    return (empty_table if state is None else state.select(*CONVERSATION_COLUMNS)), snap
+
+
+def load_conversations(spark, root: str, state_dir: str | None = None, ledger_dir: str | None = None) -> DataFrame:
+    """The help-desk conversations table after every pending pull: per run, delete re-fetched ids,
+    close stale active rows, insert the batch."""
+    return run_conversation_load(spark, root, state_dir, ledger_dir)[0]
+
+
+def snapshot_active_conversations(spark, root: str, state_dir: str | None = None,
+                                  ledger_dir: str | None = None) -> DataFrame:
+    """The daily snapshot of open conversation ids written by the conversation load."""
+    return run_conversation_load(spark, root, state_dir, ledger_dir)[1]
 
 
 def conversation_backlog_daily(spark, root: str) -> DataFrame:

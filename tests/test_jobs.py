@@ -50,3 +50,18 @@ def test_survey_load_in_two_runs_equals_one(spark, sf001, tmp_path):
     for a, b in [(two_table, one_table), (two_log, one_log)]:
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     assert two_log.count() > 0
+
+
+def test_conversation_load_in_two_runs_equals_one(spark, sf001, tmp_path):
+    from larder.plans import helpdesk
+    pages = spark.read.parquet(f"{sf001}/api_page.parquet").where(F.col("file_path").startswith("landing/conversations/"))
+    mid = pages.agg(F.percentile_approx(F.unix_seconds("landed_at"), 0.5)).first()[0]
+    half, full = str(tmp_path / "half"), str(tmp_path / "full")
+    pages.where(F.unix_seconds("landed_at") <= mid).write.parquet(f"{half}/api_page.parquet")
+    pages.write.parquet(f"{full}/api_page.parquet")
+    state, ledger = str(tmp_path / "t"), str(tmp_path / "l")
+    helpdesk.run_conversation_load(spark, half, state, ledger)
+    two = helpdesk.run_conversation_load(spark, full, state, ledger)
+    one = helpdesk.run_conversation_load(spark, full, str(tmp_path / "t1"), str(tmp_path / "l1"))
+    for a, b in zip(two, one):
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
