@@ -65,3 +65,19 @@ def test_conversation_load_in_two_runs_equals_one(spark, sf001, tmp_path):
     one = helpdesk.run_conversation_load(spark, full, str(tmp_path / "t1"), str(tmp_path / "l1"))
     for a, b in zip(two, one):
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_event_load_in_two_runs_equals_one(spark, sf001, tmp_path):
+    from larder.plans import email
+    api = spark.read.parquet(f"{sf001}/api_page.parquet")
+    events = api.where(F.col("file_path").startswith("landing/email_events/"))
+    others = api.where(~F.col("file_path").startswith("landing/email_events/"))
+    mid = events.agg(F.percentile_approx(F.unix_seconds("landed_at"), 0.5)).first()[0]
+    half, full = str(tmp_path / "half"), str(tmp_path / "full")
+    others.unionByName(events.where(F.unix_seconds("landed_at") <= mid)).write.parquet(f"{half}/api_page.parquet")
+    api.write.parquet(f"{full}/api_page.parquet")
+    state, ledger = str(tmp_path / "t"), str(tmp_path / "l")
+    email.load_email_events(spark, half, state, ledger)
+    two = email.load_email_events(spark, full, state, ledger)
+    one = email.load_email_events(spark, full, str(tmp_path / "t1"), str(tmp_path / "l1"))
+    assert two.exceptAll(one).count() == 0 and one.exceptAll(two).count() == 0
