@@ -54,7 +54,8 @@ def flatten_conversations(spark, root: str) -> DataFrame:
     return conversation_rows(Tables(spark, root).read("api_page")).select(*CONVERSATION_COLUMNS, "file_path")
 
 
-def conversation_history(api_page: DataFrame, prev: DataFrame | None = None, lookback_days: int = LOOKBACK_DAYS):
+def conversation_history(api_page: DataFrame, prev: DataFrame | None = None, lookback_days: int = LOOKBACK_DAYS,
+                         cached: list | None = None):
     """(table, snapshot rows) after replaying the conversation load over the pulls of ``api_page``
     on top of the stored rows ``prev`` (None: an empty table).
 
@@ -95,6 +96,9 @@ def conversation_history(api_page: DataFrame, prev: DataFrame | None = None, loo
     closes = ((F.col("status") == "active") & F.col("close_no").isNotNull()
               & (F.col("customer_waiting_since_time") >= F.col("close_cutoff")))
     b = b.withColumn("__closes", F.coalesce(closes, F.lit(False)))
+    if cached is not None:
+        b = b.persist()
+        cached.append(b)
     final = (b.where(F.col("next_app").isNull())
              .withColumn("status", F.when(F.col("__closes"), F.lit("closed")).otherwise(F.col("status")))
              .select(*CONVERSATION_COLUMNS))
@@ -121,17 +125,24 @@ def run_conversation_load(spark, root: str, state_dir: str | None = None, ledger
     snapshot_dir = snapshot_dir or state_dir.rstrip("/") + "-snapshot"
     pages = Tables(spark, root).read("api_page").where(F.col("file_path").startswith("landing/conversations/"))
 
+    cached: list = []
+
     def merge(prev, new_pages, version):
-        table, snap = conversation_history(new_pages, prev)
+        table, snap = conversation_history(new_pages, prev, cached=cached)
         recorded = read_ledger(spark, snapshot_dir)
         if recorded is not None:
             snap = snap.join(recorded.select("active_date", "id"),
                              (snap["active_date"] == recorded["active_date"]) & (snap["id"] == recorded["id"]),
                              "left_anti")
-        snap.write.mode("overwrite").partitionBy("active_date").parquet(f"{snapshot_dir}/v={version}")
+        snap.repartition("active_date").write.mode("overwrite").partitionBy("active_date") \
+            .parquet(f"{snapshot_dir}/v={version}")
         return table
 
-    state = run_load(spark, pages, state_dir, ledger_dir, merge)
+    try:
+        state = run_load(spark, pages, state_dir, ledger_dir, merge)
+    finally:
+        for df in cached:
+            df.unpersist()
     empty_table, empty_snap = conversation_history(pages.limit(0))
     snap = read_ledger(spark, snapshot_dir)
     snap = empty_snap if snap is None else snap.select("active_date", "id").distinct()
