@@ -211,10 +211,9 @@ def resolve_geo(df: DataFrame, t: Tables, home_col: str = "home_postalcode_id")
     country = F.coalesce(*[F.when(area == k, F.lit(v)) for k, v in AREA_COUNTRY.items()],
                          F.col("d_country"), F.col("__cc_country"), F.lit(""))
     raw = F.coalesce(F.col("d_value"), F.col("h_value"))
-    j = (j.withColumn("city", F.when(area == "Cluj", F.lit("Bucharest")).otherwise(area))
-         .withColumn("raw_postal_code", raw)
-         .withColumn("country", country))
-    j = j.withColumn("postal_code", normalize_postcode("raw_postal_code", "country"))
+    j = j.withColumns({"city": F.when(area == "Cluj", F.lit("Bucharest")).otherwise(area),
+                       "raw_postal_code": raw, "country": country,
+                       "postal_code": normalize_postcode(raw, country)})
     return j.drop(*d.columns, *h.columns, *cc.columns)
 
 
@@ -235,11 +234,12 @@ def _amounts(df: DataFrame) -> DataFrame:
     price_e = goods + F.col("co_delivery_price")
     disc_e = F.coalesce("total_price_discount", zero) + F.col("co_delivery_price_discount")
     m = "decimal(18,2)"
-    return (df.withColumn("price_p", price_p.cast(m)).withColumn("discount_p", disc_p.cast(m))
-            .withColumn("gmv_p", (F.col("price_p") - F.col("discount_p")).cast(m))
-            .withColumn("price_e", price_e.cast(m)).withColumn("discount_e", disc_e.cast(m))
-            .withColumn("gmv_e", (goods + F.col("co_delivery_price") - F.coalesce("total_price_discount", zero)
-                                  - F.col("co_delivery_price_discount")).cast(m)))
+    return df.withColumns({
+        "price_p": price_p.cast(m), "discount_p": disc_p.cast(m),
+        "gmv_p": (price_p.cast(m) - disc_p.cast(m)).cast(m),
+        "price_e": price_e.cast(m), "discount_e": disc_e.cast(m),
+        "gmv_e": (goods + F.col("co_delivery_price") - F.coalesce("total_price_discount", zero)
+                  - F.col("co_delivery_price_discount")).cast(m)})
 
 
 AMOUNT_CART_COLS = ["id", "cash_order_id", "status", "shopper_total_price", "total_price", "total_price_discount"]
@@ -262,7 +262,7 @@ def _delivery_flags(df: DataFrame) -> DataFrame:
     delivered = F.col("status") == "delivered"
     lead_hours = (F.floor(F.col("slot_start") / 3600) - F.floor(F.col("co_finish_datetime") / 3600))
     express = F.when(delivered, lead_hours <= 2).otherwise(F.lit(False))
-    return df.withColumn("express", express).withColumn("otd", F.col("date_delivered") < F.col("slot_finish"))
+    return df.withColumns({"express": express, "otd": F.col("date_delivered") < F.col("slot_finish")})
 
 
 def delivery_flags(spark, root: str | None = None) -> DataFrame:
@@ -393,10 +393,11 @@ def _last_keys(df: DataFrame) -> DataFrame:
     """Add the ordering keys of the two 'last cart' rankings (greater = ranked first):
     ``__ka`` delivered first, then slot start (missing counts 0), delivery, update and id;
     ``__kb`` expected delivery, update and id; all descending with nulls first."""
-    df = df.withColumn("__ka", desc_nulls_first_key(df, F.col("status") == "delivered",
-                                                    F.coalesce(F.col("slot_start"), F.lit(0).cast("long")),
-                                                    "date_delivered", "last_update", "id"))
-    return df.withColumn("__kb", desc_nulls_first_key(df, "expected_delivering_time", "last_update", "id"))
+    return df.withColumns({
+        "__ka": desc_nulls_first_key(df, F.col("status") == "delivered",
+                                     F.coalesce(F.col("slot_start"), F.lit(0).cast("long")),
+                                     "date_delivered", "last_update", "id"),
+        "__kb": desc_nulls_first_key(df, "expected_delivering_time", "last_update", "id")})
 
 
 def _facts_base(t: Tables) -> DataFrame:
@@ -418,11 +419,10 @@ def _facts_base(t: Tables) -> DataFrame:
     j = resolve_geo(j, t)
     j = _delivery_flags(_amounts(j))
     any_problem, listed = incident_flags(F.col("problem_types"))
-    j = (j.withColumn("has_incidence", listed)
-         .withColumn("has_other_incidence", any_problem & ~listed)
-         .withColumn("has_product_incidence", F.col("__pi_cart").isNotNull())
-         .withColumn("has_reschedules", F.col("__r_cart").isNotNull())
-         .withColumn("ors", F.when(F.col("status") == "delivered", 1).otherwise(0)))
+    j = j.withColumns({"has_incidence": listed, "has_other_incidence": any_problem & ~listed,
+                       "has_product_incidence": F.col("__pi_cart").isNotNull(),
+                       "has_reschedules": F.col("__r_cart").isNotNull(),
+                       "ors": F.when(F.col("status") == "delivered", 1).otherwise(0)})
     return _last_keys(j)
 
 
