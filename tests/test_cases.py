@@ -195,11 +195,11 @@ def test_recode_whole_cells_only(spark):
 
 
 def test_archive_name(spark, tmp_path):
-    files = [{"file_path": "aircall/aircall.csv", "landed_at": datetime(2024, 1, 31, 10), "length": 3, "content": "a"},
+    files = [{"file_path": "exports/calls/calls.csv", "landed_at": datetime(2024, 1, 31, 10), "length": 3, "content": "a"},
              {"file_path": "reports/misc/readme", "landed_at": datetime(2024, 1, 31, 10), "length": 3, "content": "a"}]
     root = _db(spark, tmp_path, report_file=files)
     got = dict(rows(landing_files.archive_landed_files(spark, root), "file_path", "archive_path"))
-    assert got == {"aircall/aircall.csv": "processed_files/aircall/aircall_20240131.csv",
+    assert got == {"exports/calls/calls.csv": "processed_files/exports/calls/calls_20240131.csv",
                    "reports/misc/readme": "processed_files/reports/misc/readme_20240131"}
 
 
