@@ -207,3 +207,14 @@ def load_mailboxes(spark, root: str, state_dir: str | None = None, ledger_dir: s
     pages = Tables(spark, root).read("api_page").where(F.col("file_path").startswith("landing/mailboxes/"))
     state = run_load(spark, pages, state_dir, ledger_dir, merge_mailboxes)
     return newest_mailboxes(pages.limit(0)) if state is None else state.select(*MAILBOX_COLUMNS)
+
+
+def open_conversations_by_mailbox(spark, root: str) -> DataFrame:
+    """Per mailbox, stored conversations by state after the latest load: open (active or pending),
+    closed and all, the help-desk team's current backlog per inbox."""
+    table = load_conversations(spark, root)
+    is_open = F.col("status").isin(*OPEN_STATUSES)
+    return table.groupBy("mailbox_id").agg(
+        F.count_if(is_open).alias("open_conversations"),
+        F.count_if(F.col("status") == "closed").alias("closed_conversations"),
+        F.count(F.lit(1)).alias("conversations"))

@@ -73,3 +73,11 @@ def test_incremental_modes_are_subsets_of_all(spark, sf001):
         assert {r.user_id for r in fn(spark, sf001).select("user_id").collect()} <= full
     inc = {r.user_id for r in exports.export_users_incremental(spark, sf001).select("user_id").collect()}
     assert inc == {r.user_id for r in exports.users_changed_since(spark, sf001).collect()}
+
+
+def test_open_conversations_by_mailbox_adds_up(spark, sf001):
+    from larder.plans import helpdesk
+    per = helpdesk.open_conversations_by_mailbox(spark, sf001).collect()
+    table = helpdesk.load_conversations(spark, sf001)
+    assert sum(r.conversations for r in per) == table.count()
+    assert sum(r.open_conversations for r in per) == table.where(F.col("status").isin("active", "pending")).count()
