@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
+from base64 import b64decode
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +27,9 @@ LENGTH = 2048
 END = 1  # id that closes every document
 DIMENSIONS, BITS = 4, 8
 CACHED_WORDS = 400_000
-TOKENIZER = "byte_bpe_50k.json"
+TOKENIZER = "byte_bpe_50k.tiktoken"
+#: How this vocabulary splits text before it merges bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: White space around a space lets the tokenizer join what a cut at that space would part.
 UNSAFE = re.compile(r"\s (?:\s|$)")
 
@@ -35,27 +39,38 @@ class Encoder(dict):
     to what precedes its space, so each distinct word is encoded once and then looked up."""
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        import tiktoken
 
         super().__init__()
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-
-    def ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        with open(path, "rb") as lines:
+            ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.tokenizer = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.after_space = np.zeros(max(ranks.values()) + 1, bool)
+        self.after_space[[rank for token, rank in ranks.items() if token[:1] == b" "]] = True
+
+    def ids(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode_ordinary(text)).tobytes()
+
+    def learn(self, words: list[str]) -> None:
+        """Encode words as one text and part it again at the tokens that start with a space."""
+        plain = [w for w in words if w and not w[0].isspace()]
+        self.update((w, self.ids(f" {w}")) for w in words if not w or w[0].isspace())
+        raw = self.ids("".join([f" {w}" for w in plain]))
+        cuts = (np.flatnonzero(self.after_space[np.frombuffer(raw, "<u4")]) * 4).tolist()
+        self.update(zip(plain, map(raw.__getitem__, map(slice, cuts, [*cuts[1:], len(raw)]))))
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """Ids of each whole text, closed by ``END``."""
         if len(self) > CACHED_WORDS:
             self.clear()
-        end = np.array([END], "<u4").tobytes()
-        parts = [None if UNSAFE.search(t) else t.split(" ") for t in texts]
-        new = list({w for p in parts if p for w in p[1:]} - self.keys())
-        self.update(zip(new, self.ids([f" {w}" for w in new])))
-        first = iter(self.ids([p[0] if p else t for p, t in zip(parts, texts)]))
+        end = array("I", [END]).tobytes()
+        parts = [[t] if UNSAFE.search(t) else t.split(" ") for t in texts]
+        first = [self.ids(p[0]) for p in parts]
         for p in parts:
-            yield np.frombuffer(b"".join([next(first), *map(self.__getitem__, p[1:] if p else ()), end]), "<u4")
+            del p[0]
+        self.learn(list(set().union(*parts) - self.keys()))
+        for ids, p in zip(first, parts):
+            yield np.frombuffer(b"".join([ids, *map(self.__getitem__, p), end]), "<u4")
 
 
 def hilbert_key(points: np.ndarray, bits: int) -> np.ndarray:
@@ -92,7 +107,7 @@ def tokenized(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
         if not encoders:
             encoders.append(Encoder(path))
-            codes = mix(np.arange(1, encoders[0].tokenizer.get_vocab_size() + 1, dtype=np.uint64))
+            codes = mix(np.arange(1, encoders[0].tokenizer.n_vocab + 1, dtype=np.uint64))
             signs["of"] = np.stack([(codes >> np.uint64(k) & np.uint64(1)).astype(np.float32) * 2 - 1 for k in range(DIMENSIONS)], 1)
         ids = list(encoders[0].encode([t or "" for t in batch.column("text").to_pylist()]))
         means = np.stack([signs["of"][x].mean(axis=0) for x in ids])
