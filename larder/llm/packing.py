@@ -98,8 +98,8 @@ def hilbert_key(points: np.ndarray, bits: int) -> np.ndarray:
 
 
 def tokenized(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """``docs`` with token ids (little-endian, unsigned, 32 bits) in place of the text, and the place
-    on the curve."""
+    """``docs`` with the ``width`` of token ids in bytes, the ids (little-endian, unsigned) in place of
+    the text, and the place on the curve. Two bytes an id are enough for most vocabularies."""
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
     encoders: list[Encoder] = []  # made once in each worker
     signs: dict[str, np.ndarray] = {}
@@ -112,9 +112,10 @@ def tokenized(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
         ids = list(encoders[0].encode([t or "" for t in batch.column("text").to_pylist()]))
         means = np.stack([signs["of"][x].mean(axis=0) for x in ids])
         points = np.clip((1 / (1 + np.exp(-8 * means)) * (1 << BITS)).astype(np.int64), 0, (1 << BITS) - 1)
-        return [pa.array([x.tobytes() for x in ids], pa.binary()), pa.array(hilbert_key(points, BITS))]
+        width = 2 if encoders[0].tokenizer.n_vocab <= 1 << 16 else 4
+        return [pa.array([width] * len(ids), pa.int32()), pa.array([x.astype(f"<u{width}").tobytes() for x in ids], pa.binary()), pa.array(hilbert_key(points, BITS))]
 
-    return add_columns(docs, compute, "ids binary, curve bigint", drop=("text",))
+    return add_columns(docs, compute, "width int, ids binary, curve bigint", drop=("text",))
 
 
 def pack_documents(docs: DataFrame, length: int = LENGTH, tokenizer: str | None = None) -> DataFrame:
@@ -153,8 +154,8 @@ def pack_documents(docs: DataFrame, length: int = LENGTH, tokenizer: str | None
         ids_type, held = pa.int64(), 0
         for one in batches:
             ids_type, rows = one.column("doc_id").type, []
-            for doc, raw in zip(one.column("doc_id").to_pylist(), one.column("ids")):
-                ids = np.frombuffer(raw.as_buffer(), "<u4")
+            for doc, width, raw in zip(one.column("doc_id").to_pylist(), one.column("width").to_pylist(), one.column("ids")):
+                ids = np.frombuffer(raw.as_buffer(), f"<u{width}").astype("<u4")
                 waiting.append((doc, 0, ids, len(ids)))
                 held += len(ids)
                 while held >= length:
