@@ -168,16 +168,16 @@ def near_duplicate_groups(docs: DataFrame, n: int, top: int, bottom: int) -> Dat
     light = small.join(smallest, ["key", "common"]).where(sizes.similar(F.col("common"), F.col("size"), F.col("hub.size"))) \
         .select(F.col("class").alias("src"), F.col("hub.class").alias("dst")).where("src != dst")
 
-    # Larger sets: lists with the same members are compared once, long lists in pairs of blocks.
-    key = Window.partitionBy("key")
+    # Larger sets: lists with the same first member are compared as one, long ones in pairs of blocks.
+    key, group = Window.partitionBy("key"), Window.partitionBy("list")
     lists = classes.select("_row", "class", "size", F.explode("parts").alias("key")) \
-        .select("_row", "class", "size", F.count("*").over(key).alias("members"), F.bit_xor(F.xxhash64("class")).over(key).alias("list"), F.max("size").over(key).alias("largest")) \
-        .where("members > 1").dropDuplicates(["list", "members", "class"])
-    blocks = F.ceil(F.col("members") * F.col("largest") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("class", F.lit(1)), blocks).cast("int")
-    spread = lists.withColumns({"own": own, "other": F.explode(F.sequence(F.lit(0), blocks - 1))}) \
-        .select("_row", "class", "list", "members", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    members = spread.join(texts.select("_row", "text"), "_row").dropDuplicates(["list", "members", "i", "j", "class"])
+        .select("_row", "class", "size", F.min("class").over(key).alias("list"), F.max("class").over(key).alias("last")) \
+        .where("list < last").dropDuplicates(["list", "class"]) \
+        .select("_row", "class", "list", F.ceil(F.sum("size").over(group) / BLOCK).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("class", F.lit(1)), F.col("blocks")).cast("int")
+    spread = lists.select("_row", "class", "list", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")) \
+        .select("_row", "class", "list", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    members = spread.join(texts.select("_row", "text"), "_row")
 
     def compare(group: pa.Table) -> pa.Table:
         group = group.combine_chunks()
@@ -187,7 +187,7 @@ def near_duplicate_groups(docs: DataFrame, n: int, top: int, bottom: int) -> Dat
         to = names[spanning(linked(values, values, sizes))]
         return pa.table({"src": names[names != to], "dst": to[names != to]})
 
-    heavy = members.groupBy("list", "members", "i", "j").applyInArrow(compare, "src bigint, dst bigint")
+    heavy = members.groupBy("list", "i", "j").applyInArrow(compare, "src bigint, dst bigint")
     edges = light.unionByName(heavy).distinct().checkpoint()
     names = classes.select("class", "doc_id")
     joined = names.join(connected_components(edges), F.col("class") == F.col("node"), "left").select("class", "doc_id", F.coalesce("component", "class").alias("component"))
