@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.llm.columns import add_columns
@@ -81,9 +81,8 @@ def repeated_words(docs: DataFrame, n: int) -> DataFrame:
     runs = add_columns(docs.join(wanted, "_row"), edges, "runs array<struct<start:bigint,path:bigint,edges:array<bigint>>>", drop=("text", "shared")) \
         .select("_row", "doc_id", F.inline("runs"))
     paths = runs.groupBy("path").agg(F.min("doc_id").alias("owner"), F.first("edges").alias("edges"))
-    single = paths.select("path", "owner", F.posexplode("edges").alias("at", "edge"))
-    first = single.groupBy("edge").agg(F.min("owner").alias("owner"))
-    owners = single.drop("owner").join(first, "edge").groupBy("path").agg(F.array_sort(F.collect_list(F.struct("at", "owner"))).alias("owners"))
+    owners = paths.select("path", "owner", F.posexplode("edges").alias("at", "edge")) \
+        .select("path", "at", F.min("owner").over(Window.partitionBy("edge")).alias("owner")).groupBy("path").agg(F.array_sort(F.collect_list(F.struct("at", "owner"))).alias("owners"))
     earlier = F.filter("owners", lambda x: x["owner"] < F.col("doc_id"))
     return runs.drop("edges").join(owners, "path") \
         .select("_row", F.transform(earlier, lambda x: x["at"] + F.col("start")).alias("windows")).where(F.size("windows") > 0) \
@@ -101,7 +100,7 @@ def remove_repeats(docs: DataFrame, n: int = WINDOW) -> DataFrame:
     """
     shared_dir(docs.sparkSession)
     keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
-    found = repeated_words(keyed.select("_row", "doc_id", "text"), n)
+    found = repeated_words(keyed, n)  # the same columns as below, so that texts are shuffled once for both joins
 
     def cut(batch: pa.RecordBatch) -> list[pa.Array]:
         texts, totals, removed = [], [], []
