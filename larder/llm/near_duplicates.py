@@ -25,6 +25,9 @@ from larder.operators.graph import connected_components
 from larder.session import shared_dir
 
 COMPARISON = 8  # cost of the comparisons that one part brings, in listed subsets
+#: Listed parts of a large set. Hashing spreads the differences of two similar sets over the parts, so
+#: each part is equal with a probability of 0.37 at least, and all 64 differ once in 10**12 pairs.
+LISTED = 64
 BLOCK = 1 << 19  # shingles of one side that a task compares at once
 SHINGLE_POWERS = Powers(0xA0761D6478BD642F)
 
@@ -88,9 +91,10 @@ class Shingles:
         level = int(np.searchsorted(sizes.edges, size, "right"))
         while largest > sizes.light and sizes.edges[level - 1] <= largest:
             n = sizes.differences(min(sizes.edges[level] - 1, 1 << 31)) + 1
-            cuts = a + np.searchsorted(self.values[a:b], np.array([(k << 64) // n for k in range(n)], U64))
-            sums = np.diff(self.sums[np.append(cuts, b)])
-            yield mix(sums ^ mix(np.arange(n, dtype=U64) + U64(level << 40)))
+            some = min(n, LISTED)
+            cuts = a + np.searchsorted(self.values[a:b], np.array([((k << 64) - 1) // n for k in range(1, some + 1)], U64), "right")
+            sums = np.diff(self.sums[np.concatenate([[a], cuts])])
+            yield mix(sums ^ mix(np.arange(some, dtype=U64) + U64(level << 40)))
             level += 1
 
     def subsets(self, i: int, sizes: Threshold) -> Iterator[tuple[int, int]]:
