@@ -7,13 +7,14 @@ lost executor recomputes at most a few rounds.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.session import shared_dir
 
 CHECKPOINT_EVERY = 1
-MAX_ROUNDS = 10_000
 
 
 def _cut(df: DataFrame, i: int) -> DataFrame:
@@ -34,7 +35,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     und = und.persist()
     labels = und.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("label")).withColumnRenamed("a", "node")
     labels = _cut(labels, 0)
-    for i in range(1, MAX_ROUNDS):
+    for i in count(1):
         nb = und.join(labels.withColumnRenamed("node", "b").withColumnRenamed("label", "lb"), "b") \
             .groupBy("a").agg(F.min("lb").alias("nl"))
         step = labels.join(nb, labels["node"] == nb["a"], "left") \
@@ -58,7 +59,7 @@ def bfs_depth(edges: DataFrame, roots: DataFrame, src: str = "src", dst: str = "
     visited = roots.select(F.col(node).alias("node")).distinct().withColumn("depth", F.lit(0))
     visited = _cut(visited, 0)
     frontier = visited
-    for depth in range(1, MAX_ROUNDS):
+    for depth in count(1):
         nxt = frontier.join(e, frontier["node"] == e["s"]).select(F.col("d").alias("node")).distinct() \
             .join(visited, "node", "left_anti").withColumn("depth", F.lit(depth))
         nxt = _cut(nxt, 0)

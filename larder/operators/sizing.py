@@ -1,20 +1,10 @@
-"""Broadcast a join side only when its size is checked to be small."""
+"""Broadcast a join side only when the business fixes its size."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows a dimension may have to be shipped to every executor (about tens of MB for narrow rows).
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast when the side has at most ``max_rows`` rows; otherwise leave the join to
-    the planner (sort-merge with adaptive skew splitting). The check is one cheap count job."""
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def fixed(df: DataFrame) -> DataFrame:
     """Broadcast a table whose size the business fixes (postcodes, shops)."""

@@ -1,9 +1,10 @@
 """Persisted, rerunnable loads: consume each landed file version once and keep the table state.
 
-A run lists the landed file versions not yet in the ledger, merges them into the newest stored
-table version, writes the result as the next version and only then appends the consumed versions
-(with their archive names) to the ledger. A rerun over the same landings finds nothing new and
-changes nothing; a run that fails before the ledger append is simply repeated.
+A run lists the landed file versions not yet in the ledger, merges them into the newest committed
+table version, writes the result as the next version and then appends the consumed versions (with
+their archive names and the number of the table version) to the ledger. That append is the commit: a
+table version that the ledger does not name is never read. A rerun over the same landings changes
+nothing, and a run that dies before the append is repeated from the same state, over its own output.
 """
 
 from __future__ import annotations
@@ -46,16 +47,16 @@ def run_load(spark: SparkSession, landed: DataFrame, state_dir: str, ledger_dir:
     table = VersionedTable(spark, state_dir)
     ledger = read_ledger(spark, ledger_dir)
     new = landed if ledger is None else landed.join(ledger.select(*LEDGER_KEYS), LEDGER_KEYS, "left_anti")
+    committed = None if ledger is None else ledger.agg(F.max("version")).first()[0]
+    version = 0 if committed is None else committed + 1
     new = new.persist()
     try:
         if new.limit(1).count() == 0:
-            return table.read()
-        versions = table.versions()
-        version = (versions[-1] + 1) if versions else 0
-        prev = table.read()
+            return table.read(before=version)
+        prev = table.read(before=version)
         takes_version = len(inspect.signature(merge).parameters) >= 3
         table.write(merge(prev, new, version) if takes_version else merge(prev, new), version)
-        file_versions(new).write.mode("append").parquet(ledger_dir)
+        file_versions(new).withColumn("version", F.lit(version)).write.mode("append").parquet(ledger_dir)
     finally:
         new.unpersist()
-    return table.read()
+    return table.read(before=version + 1)

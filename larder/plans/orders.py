@@ -17,7 +17,7 @@ from larder.functions.text import normalize_postcode, picture_url
 from larder.functions.time import epoch_date, hour_floor, midnight, to_epoch
 from larder.operators.links import audit_emails, cart_coupons, product_incidents, reassignments
 from larder.operators.ranking import desc_nulls_first_key
-from larder.operators.sizing import broadcast_if_small, fixed
+from larder.operators.sizing import fixed
 from larder.session import resolve_as_of
 from larder.sources.tables import Tables
 
@@ -312,10 +312,8 @@ def abandoned_cart_items(spark, root: str | None = None, *, as_of=None, picture_
     as_of = resolve_as_of(t.spark, as_of)
     since = to_epoch(midnight(as_of) - timedelta(days=10))
     carts = t.read("cart", "id", "last_update").where(F.col("last_update") >= since).select(F.col("id").alias("__c"))
-    # The catalogue is broadcast when its row count is under the cap (one very popular item would
-    # otherwise skew a sort-merge join); beyond it the planner's skew-split join takes over.
-    listing = broadcast_if_small(t.read("product_listing", "id", "name", "picture").where(F.col("picture").isNotNull())
-                                 .toDF("__pl_id", "name", "__pic"))
+    # One very popular item skews this join; adaptive execution broadcasts the catalogue or splits it.
+    listing = t.read("product_listing", "id", "name", "picture").where(F.col("picture").isNotNull()).toDF("__pl_id", "name", "__pic")
     items = t.read("cart_product", "id", "cart_id", "product_shop_id", "total_price", "quantity", "date_changed")
     items = (items.join(listing, items["product_shop_id"] == listing["__pl_id"], "inner")
              .join(carts, items["cart_id"] == carts["__c"], "left_semi")

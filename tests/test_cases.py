@@ -207,7 +207,7 @@ def test_sectioned_report_takes_last_section_and_first_date(spark, tmp_path):
     content = ("# Report\n# Fecha de inicio: 20210301\n# Fecha de fin: 20210302\nday,users\n0,100\n\n"
                "# Fecha de inicio: 20210401\n# Fecha de fin: 20210402\nday,events\n0,7\n1,9\n")
     files = [{"file_path": "reports/firebase/a.csv", "landed_at": datetime(2021, 4, 3), "length": len(content),
-              "content": content.replace("day,events\n0,7\n1,9", "day,event_count,users\n0,7,1\n1,9,2")}]
+              "content": content}]
     root = _db(spark, tmp_path, report_file=files)
     from datetime import date
     assert rows(reports.parse_sectioned_report(spark, root), "day", "event_count", "event_date") == [

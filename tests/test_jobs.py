@@ -81,3 +81,14 @@ def test_event_load_in_two_runs_equals_one(spark, sf001, tmp_path):
     two = email.load_email_events(spark, full, state, ledger)
     one = email.load_email_events(spark, full, str(tmp_path / "t1"), str(tmp_path / "l1"))
     assert two.exceptAll(one).count() == 0 and one.exceptAll(two).count() == 0
+
+
+def test_load_repeated_after_a_lost_commit(spark, sf001, tmp_path):
+    """A run that wrote its table but not the ledger leaves nothing behind that a repeat would read."""
+    from larder.plans import email, surveys
+    for name, load in (("people", surveys.load_survey_people), ("campaigns", email.load_email_campaigns),
+                       ("events", email.load_email_events), ("changes", surveys.survey_change_log)):
+        state = str(tmp_path / name)
+        first = load(spark, sf001, state_dir=state, ledger_dir=f"{state}-lost").collect()
+        again = load(spark, sf001, state_dir=state, ledger_dir=f"{state}-ledger").collect()
+        assert sorted(first, key=repr) == sorted(again, key=repr)
