@@ -25,9 +25,11 @@ from larder.operators.graph import connected_components
 from larder.session import shared_dir
 
 COMPARISON = 8  # cost of the comparisons that one part brings, in listed subsets
-#: Listed parts of a large set. Hashing spreads the differences of two similar sets over the parts, so
-#: each part is equal with a probability of 0.37 at least, and all 64 differ once in 10**12 pairs.
-LISTED = 64
+#: Listed parts of a set with more; of those, parts of fewer than two shingles are left out, as texts
+#: that have nothing in common agree in them. Hashing spreads the differences of two similar sets over
+#: the parts, so each listed part is equal with a probability of 0.33, and all differ once in 10**8 pairs.
+LISTED = 48
+COLUMNS = 4096  # shingles that are compared in one product of matrices
 BLOCK = 1 << 19  # shingles of one side that a task compares at once
 SHINGLE_POWERS = Powers(0xA0761D6478BD642F)
 
@@ -94,7 +96,8 @@ class Shingles:
             some = min(n, LISTED)
             cuts = a + np.searchsorted(self.values[a:b], np.array([((k << 64) - 1) // n for k in range(1, some + 1)], U64), "right")
             sums = np.diff(self.sums[np.concatenate([[a], cuts])])
-            yield mix(sums ^ mix(np.arange(some, dtype=U64) + U64(level << 40)))
+            keys = mix(sums ^ mix(np.arange(some, dtype=U64) + U64(level << 40)))
+            yield keys[np.diff(cuts, prepend=a) > 1] if n > LISTED else keys
             level += 1
 
     def subsets(self, i: int, sizes: Threshold) -> Iterator[tuple[int, int]]:
@@ -109,21 +112,21 @@ def signed(keys: np.ndarray) -> np.ndarray:
     return np.asarray(keys, U64).view(np.int64)
 
 
-def linked(first: list[np.ndarray], second: list[np.ndarray], sizes: Threshold) -> np.ndarray:
-    """Which sets of the first list are similar to which of the second."""
-    values = np.concatenate([*first, *second])
-    kinds, at = np.unique(values, return_inverse=True)
-    often = np.bincount(at) > 1
-    column = np.cumsum(often) - 1
-    tables = []
-    for sets, found in ((first, at[:sum(map(len, first))]), (second, at[sum(map(len, first)):])):
-        table = np.zeros((len(sets), int(often.sum())), np.float32)
-        rows = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-        table[rows[often[found]], column[found[often[found]]]] = 1
-        tables.append(table)
-    common = (tables[0] @ tables[1].T).astype(np.int64)
-    a, b = np.array([[len(s)] for s in first]), np.array([len(s) for s in second])
-    return sizes.similar(common, a, b)
+def linked(sets: list[np.ndarray], sizes: Threshold) -> np.ndarray:
+    """Which of the sets are similar to which."""
+    lengths = np.array([len(s) for s in sets])
+    _, kinds, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    often = counts[kinds] > 1
+    columns, rows = (np.cumsum(counts > 1) - 1)[kinds[often]], np.repeat(np.arange(len(sets)), lengths)[often]
+    order = np.argsort(columns, kind="stable")
+    columns, rows = columns[order], rows[order]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    for first in range(0, int(columns[-1]) + 1 if len(columns) else 0, COLUMNS):
+        i, j = np.searchsorted(columns, [first, first + COLUMNS])
+        table = np.zeros((len(sets), min(COLUMNS, int(columns[-1]) + 1 - first)), np.float32)
+        table[rows[i:j], columns[i:j] - first] = 1
+        common += table @ table.T
+    return sizes.similar(common.astype(np.int64), lengths[:, None], lengths)
 
 
 def spanning(links: np.ndarray) -> np.ndarray:
@@ -188,7 +191,7 @@ def near_duplicate_groups(docs: DataFrame, n: int, top: int, bottom: int) -> Dat
         sets = Shingles(group["text"].combine_chunks() if isinstance(group["text"], pa.ChunkedArray) else group["text"], n)
         values = [sets.values[a:b] for a, b in zip(sets.bounds[:-1], sets.bounds[1:])]
         names = group["class"].to_numpy()
-        to = names[spanning(linked(values, values, sizes))]
+        to = names[spanning(linked(values, sizes))]
         return pa.table({"src": names[names != to], "dst": to[names != to]})
 
     heavy = members.groupBy("list", "i", "j").applyInArrow(compare, "src bigint, dst bigint")
