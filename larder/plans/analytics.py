@@ -132,3 +132,22 @@ def delivery_time_quantiles(spark, root: str, accuracy: int = QUANTILE_ACCURACY)
     q = F.percentile_approx("minutes", [0.5, 0.9, 0.99], accuracy)
     g = c.groupBy("city").agg(F.count(F.lit(1)).alias("n"), q.alias("__q"))
     return g.select("city", "n", F.col("__q")[0].alias("p50"), F.col("__q")[1].alias("p90"), F.col("__q")[2].alias("p99"))
+
+
+def product_companions(spark, root: str, keep: int = 10) -> DataFrame:
+    """For each catalogue item the ``keep`` items that most often are in the same delivered cart."""
+    t = Tables(spark, root)
+    delivered = t.read("cart", "id", "status").where("status = 'delivered'").select(F.col("id").alias("cart_id"))
+    items = t.read("cart_product", "cart_id", "product_shop_id").where("product_shop_id is not null") \
+        .join(delivered, "cart_id", "left_semi").distinct()
+    pairs = items.toDF("cart_id", "a").join(items.toDF("cart_id", "b"), "cart_id").where("a < b") \
+        .groupBy("a", "b").agg(F.count("*").alias("carts"))
+    names = ["product_shop_id", "companion_id"]
+    both = pairs.select("carts", F.inline(F.array(*[F.struct(*[F.col(c).alias(n) for c, n in zip(order, names)]) for order in ("ab", "ba")])))
+    best = Window.partitionBy("product_shop_id").orderBy(F.desc("carts"), "companion_id")
+    top = both.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= keep)
+    sizes = items.groupBy("product_shop_id").agg(F.count("*").alias("n"))
+    total = items.agg(F.count_distinct("cart_id").alias("total"))
+    return top.join(sizes, "product_shop_id").join(sizes.toDF("companion_id", "m"), "companion_id").crossJoin(total) \
+        .select("product_shop_id", "rank", "companion_id", "carts", (F.col("carts") / F.col("n")).alias("confidence"),
+                (F.col("carts") * F.col("total") / (F.col("n") * F.col("m"))).alias("lift"))

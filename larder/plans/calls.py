@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +21,8 @@ CALL_COLUMNS = [n for n, _ in CALL_FIELDS]
 LOOKBACK_DAYS = 1
 BACKFILL_START = date(2023, 2, 1)
 SLICE_DAYS = 7
+# Two weeks that are loaded again by default.
+RELOAD_START, RELOAD_END = datetime(2024, 1, 15, tzinfo=timezone.utc), datetime(2024, 1, 29, tzinfo=timezone.utc)
 
 
 def call_records(api_page: DataFrame) -> DataFrame:
@@ -61,6 +63,46 @@ def load_calls(spark, root: str, state_dir: str | None = None, ledger_dir: str |
     return state.select(*CALL_COLUMNS)
 
 
+def load_calls_incremental(spark, root: str, state_dir: str | None = None, ledger_dir: str | None = None,
+                           first_before: datetime | None = None) -> DataFrame:
+    """The calls table after two loads onto one table and one ledger: the first sees the pages landed
+    before ``first_before`` (midnight of the job clock's day), the second all pages. ``load_no`` tells
+    which load stored a record."""
+    from larder.plans.jobs import run_load, work_dirs
+    from larder.streaming.calls import kept_calls, merge_calls
+
+    state_dir, ledger_dir = work_dirs(spark, "calls-incremental", state_dir, ledger_dir)
+    pages = Tables(spark, root).read("api_page").where(F.col("file_path").startswith("landing/calls/"))
+    earlier = pages.where(F.col("landed_at") < F.lit(first_before or midnight(resolve_as_of(spark))))
+    for load_no, landed in ((1, earlier), (2, pages)):
+        state = run_load(spark, landed, state_dir, ledger_dir,
+                         lambda prev, new: merge_calls(prev, kept_calls(new).withColumn("load_no", F.lit(load_no))))
+    if state is None:
+        state = call_records(pages.limit(0)).withColumn("load_no", F.lit(0))
+    return state.select(*CALL_COLUMNS, "load_no")
+
+
+def reload_calls_period(spark, root: str, start: datetime = RELOAD_START, end: datetime = RELOAD_END,
+                        state_dir: str | None = None, ledger_dir: str | None = None) -> DataFrame:
+    """The calls table after its calls started from ``start`` until before ``end`` are replaced by the
+    last landed state of all landed calls of that period. This brings in calls that landed too late
+    for the look-back of the regular loads."""
+    from larder.plans.jobs import change_table, work_dirs
+    from larder.streaming.calls import STATE_KEYS
+
+    state_dir, ledger_dir = work_dirs(spark, "calls-reload", state_dir, ledger_dir)
+    stored = load_calls(spark, root, state_dir, ledger_dir)
+    records = landing.records(Tables(spark, root).read("api_page"), "calls", with_pos=True)
+    period = latest_version(records, "id", ["landed_at", "file_path", "record_no"], CALL_COLUMNS) \
+        .where((F.col("started_at") >= to_epoch(start)) & (F.col("started_at") < to_epoch(end)))
+
+    def replace(table: DataFrame) -> DataFrame:
+        return table.join(period.select("id"), "id", "left_anti").unionByName(period.select(*STATE_KEYS, *CALL_COLUMNS))
+
+    changed = change_table(spark, state_dir, ledger_dir, replace)
+    return stored if changed is None else changed.select(*CALL_COLUMNS)
+
+
 def latest_calls(recs: DataFrame, cols: list[str] = CALL_COLUMNS) -> DataFrame:
     """Each call id in its latest landed version (greatest landed_at, then greatest path)."""
     return latest_version(recs, "id", ["landed_at", "file_path"], cols)

@@ -218,3 +218,19 @@ def open_conversations_by_mailbox(spark, root: str) -> DataFrame:
         F.count_if(is_open).alias("open_conversations"),
         F.count_if(F.col("status") == "closed").alias("closed_conversations"),
         F.count(F.lit(1)).alias("conversations"))
+
+
+def conversation_status_history(spark, root: str) -> DataFrame:
+    """From when to when every conversation had which status, over all landed pulls. Versions are
+    ordered by the time of their change, so late and repeated landings fall into place."""
+    records = landing.records(Tables(spark, root).read("api_page"), "conversations", with_pos=True)
+    versions = records.select("id", F.col("userUpdatedAt").try_cast("timestamp").alias("at"), "status", "mailboxId",
+                              F.struct("landed_at", "file_path", "record_no").alias("landing")) \
+        .where("id is not null and at is not null") \
+        .groupBy("id", "at").agg(F.max_by(F.struct("status", "mailboxId"), "landing").alias("v"))
+    in_time = Window.partitionBy("id").orderBy("at")
+    same = F.lag("v").over(in_time).isNotNull() & F.lag("v.status").over(in_time).eqNullSafe(F.col("v.status"))
+    spans = versions.withColumn("new", (~same).cast("int")).withColumn("span", F.sum("new").over(in_time)) \
+        .groupBy("id", "span").agg(F.min("at").alias("valid_from"), F.max_by("v", "at").alias("v"), F.count("*").alias("versions"))
+    return spans.select("id", "valid_from", F.lead("valid_from").over(Window.partitionBy("id").orderBy("valid_from")).alias("valid_to"),
+                        "v.status", F.col("v.mailboxId").alias("mailbox_id"), "versions")

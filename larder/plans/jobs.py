@@ -39,6 +39,20 @@ def read_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame | None:
     return spark.read.parquet(ledger_dir)
 
 
+def change_table(spark: SparkSession, state_dir: str, ledger_dir: str, change: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
+    """Write ``change`` of the stored table as its next version. No file is consumed, so the ledger
+    gets a row that names the version alone. Without a stored table nothing happens."""
+    ledger = read_ledger(spark, ledger_dir)
+    if ledger is None:
+        return None
+    table, version = VersionedTable(spark, state_dir), ledger.agg(F.max("version")).first()[0] + 1
+    table.write(change(table.read(before=version)), version)
+    spark.createDataFrame([(version,)], "version int").select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in ledger.schema if f.name != "version"], "version") \
+        .write.mode("append").parquet(ledger_dir)
+    return table.read(before=version + 1)
+
+
 def run_load(spark: SparkSession, landed: DataFrame, state_dir: str, ledger_dir: str,
              merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> DataFrame | None:
     """One run of a load: merge the unconsumed file versions of ``landed`` (rows with file_path,

@@ -52,7 +52,7 @@ def with_reason(pg: DataFrame) -> DataFrame:
 
 def valid_pages(api_page: DataFrame, feed: str, dedupe: bool = True) -> DataFrame:
     """Readable pages of one feed (quarantined pages are left out)."""
-    pg = pages(api_page, dedupe).where(F.col("feed") == feed)
+    pg = pages(api_page.where(F.col("file_path").startswith(f"landing/{feed}/")), dedupe)
     return with_reason(pg).where(F.col("reason").isNull()).drop("reason")
 
 

@@ -61,3 +61,38 @@ def section_bounds(df: DataFrame) -> DataFrame:
     first_line = F.try_element_at(arr, first + 1)
     return (df.withColumn("__last_marker", F.array_max(marks))
             .withColumn("__first_date", F.try_to_date(F.regexp_extract(first_line, r"(\d{8})", 1), "yyyyMMdd")))
+
+
+# What line breaks and commas inside quotes are while a file is cut; the mark itself is the first.
+MARK = "\x01"
+MASKED = {MARK: f"{MARK}0", "\n": f"{MARK}1", "\r": f"{MARK}2", ",": f"{MARK}3"}
+
+
+def quoted_records(df: DataFrame) -> DataFrame:
+    """One row per CSV record: the file columns plus ``record_no`` (from 0) and ``record``. A line
+    break inside quotes belongs to the record and is masked in it, as are commas there. Every other
+    piece between two quotes is inside of them, whatever the quotes stand for."""
+    def mask(piece: Column, i: Column) -> Column:
+        inside = piece
+        for text, masked in MASKED.items():
+            inside = F.replace(inside, F.lit(text), F.lit(masked))
+        return F.when(i % 2 == 1, inside).otherwise(F.replace(piece, F.lit(MARK), F.lit(MASKED[MARK])))
+
+    whole = F.array_join(F.transform(F.split("content", '"', -1), mask), '"')
+    return df.select(*[c for c in df.columns if c != "content"], F.posexplode(split_lines(whole)).alias("record_no", "record"))
+
+
+def plain_text(masked: Column) -> Column:
+    """Text with its masked characters back in place."""
+    for text, mask in reversed(MASKED.items()):
+        masked = F.replace(masked, F.lit(mask), F.lit(text))
+    return masked
+
+
+def quoted_cells(record: Column) -> Column:
+    """Cells of a record of ``quoted_records``, without their quotes; an empty cell is null."""
+    def cell(x: Column) -> Column:
+        inner = F.replace(F.regexp_extract(x, '(?s)^"(.*)"$', 1), F.lit('""'), F.lit('"'))
+        return F.nullif(plain_text(F.when(x.startswith('"') & x.endswith('"'), inner).otherwise(x)), F.lit(""))
+
+    return F.transform(F.split(record, ",", -1), cell)

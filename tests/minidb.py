@@ -25,6 +25,7 @@ SCHEMAS = {
     "shop": "id long, company_id long, company_name string, is_active int, postalcode_ids array<long>",
     "api_page": "file_path string, landed_at timestamp, length long, body string",
     "report_file": "file_path string, landed_at timestamp, length long, content string",
+    "applicant_file": "file_path string, landed_at timestamp, length long, content string",
 }
 
 DEFAULTS = {
