@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -30,7 +31,7 @@ TOKEN = re.compile(
     r"""|<(/?)([a-z][a-z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>""", re.S | re.I)
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-OUTSIDE = frozenset("nav footer aside form menu button select dialog figcaption".split())
+OUTSIDE = frozenset("nav footer aside form menu button select dialog".split())
 MAIN = frozenset("article main".split())
 #: Words of class and id attributes that mark parts around the article.
 ASIDE = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|cookies?|consent|disqus|footer|menu|nav\w*|newsletter|notice|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?![a-z])""", re.I)
@@ -52,7 +53,9 @@ def blocks(page: str) -> list[Block]:
     found: list[Block] = []
     text: list[str] = []
     links: list[str] = []
-    stack: list[tuple[str, bool, int]] = []  # open elements: name, outside the article, article
+    stack: list[tuple[str, bool, int, tuple[int, ...]]] = []  # open elements: name, outside the article, article, elements around with a word of ASIDE
+    named: list[tuple[int, ...]] = []  # of each block, the last of these
+    around: dict[int, tuple[int, ...]] = {0: ()}  # the same of each article
     parts, at, in_link, breaks = 0, 0, False, 0
 
     def close() -> None:
@@ -60,6 +63,7 @@ def blocks(page: str) -> list[Block]:
         if whole:
             linked = " ".join(html.unescape("".join(links)).split())
             found.append(Block(whole, len(linked) / len(whole), bool(stack) and stack[-1][1], stack[-1][2] if stack else 0))
+            named.append(stack[-1][3] if stack else ())
         text.clear()
         links.clear()
 
@@ -96,22 +100,43 @@ def blocks(page: str) -> list[Block]:
         elif name not in EMPTY and not tag[4].endswith("/"):
             if name in ("p", "li") and stack and stack[-1][0] == name:
                 stack.pop()
-            _, outside, part = stack[-1] if stack else ("", False, 0)
+            _, outside, part, words = stack[-1] if stack else ("", False, 0, ())
             if name in MAIN:
                 parts += 1
                 part = parts
-            outside = outside or name in OUTSIDE or name == "header" and not part or name not in ("html", "body") and bool(ASIDE.search(tag[4]))
-            stack.append((name, outside, part))
+                around[part] = words
+            elif name not in ("html", "body") and ASIDE.search(tag[4]):
+                words += (tag.start(),)
+            outside = outside or name in OUTSIDE or name in ("header", "figcaption") and not part
+            stack.append((name, outside, part, words))
     if at < len(page):
         add(page[at:])
     close()
-    return found
+    return without_named(found, named, around) if any(named) else found
+
+
+def without_named(found: list[Block], named: list[tuple[int, ...]], around: dict[int, tuple[int, ...]]) -> list[Block]:
+    """Put the elements with a word of ASIDE outside, except those that hold the article with the most
+    prose, or most of its prose. On a page without such an article, the whole page stands for it."""
+    prose = [len(b.text) if not b.outside and decided(b) else 0 for b in found]
+    sums = Counter[int]()
+    for b, n in zip(found, prose):
+        sums[b.part] += n
+    main = max((part for part in sums if part and sums[part]), key=lambda part: sums[part], default=0)
+    held = Counter[int]()
+    for b, n, words in zip(found, prose, named):
+        if b.part == main:
+            held.update(dict.fromkeys(words, n))
+    free = {*around[main], *(word for word, n in held.items() if 2 * n > sums[main])}
+    return [b._replace(outside=b.outside or not free.issuperset(words)) for b, words in zip(found, named)]
 
 
 def decided(block: Block) -> bool | None:
     """Whether a block is main text, or None if that is open."""
-    if block.outside or block.linked > LINKED:
+    if block.outside:
         return False
+    if block.linked > LINKED:
+        return None if block.part else False
     if len(block.text) < LONG:
         return None
     words = re.findall(r"[^\W\d_]+", block.text.lower())
