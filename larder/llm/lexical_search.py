@@ -3,7 +3,8 @@
 A document is a sparse vector with one weighted component per query term it holds; a query is the
 vector of its terms, so a score is an inner product. Every task puts its documents, block by block,
 into trees of balls. Centroid and radius bound the scores inside a ball from above, so the search
-opens the most promising ball first and stops where no ball can reach the best results so far.
+opens the most promising ball first and stops where no ball can reach the best results so far. As
+documents share few terms, a ball also has a radius along each term, which bounds most scores better.
 Only whole-number scores, computed at the leaves, decide about results.
 """
 
@@ -25,9 +26,9 @@ from larder.llm.words import ALPHANUMERIC, Words
 from larder.session import shared_dir
 
 TOP = 50
-QUERY_BYTES = 256 << 10  # query text searched at once; more is searched in blocks of about this size
+QUERY_BYTES = 128 << 10  # query text searched at once; more is searched in blocks of about this size
 BLOCK_DOCS, BLOCK_TERMS = 8192, 1 << 21  # a tree holds up to so many documents, or entries of their vectors
-LEAF_DOCS = 64
+LEAF_DOCS = 32
 SUBGROUPS = 64  # parts of a query's candidates that are ranked apart before they meet
 
 
@@ -105,8 +106,11 @@ class BallTree:
         leaves = 1 << depth
         self.bounds = np.searchsorted(at[self.order], np.arange(leaves + 1))
         centres, radii, counts = [self.centres(at, rows, terms, x, leaves, size)], [], [np.diff(self.bounds)]
+        most = [np.zeros((leaves, size))]
+        np.maximum.at(most[0], (at[rows], terms), x)
         while len(centres[-1]) > 1:
             c, n = centres[-1], counts[-1]
+            most.append(np.maximum(most[-1][::2], most[-1][1::2]))
             counts.append(n[::2] + n[1::2])
             centres.append((c[::2] * n[::2, None] + c[1::2] * n[1::2, None]) / np.maximum(1, counts[-1])[:, None])
         for k, c in enumerate(centres):
@@ -114,6 +118,7 @@ class BallTree:
             np.maximum.at(apart, at >> k, self.distances(at >> k, rows, terms, x, squares, c))
             radii.append(apart)
         self.centres_of, self.radii = np.vstack(centres[::-1]), np.concatenate(radii[::-1])  # ball i has the halves 2i + 1 and 2i + 2
+        self.reaches = np.vstack(most[::-1]) - self.centres_of  # radius of each ball along each term
         place = np.empty(docs, np.int64)
         place[self.order] = np.arange(docs)
         entries = np.argsort(place[rows], kind="stable")
@@ -150,7 +155,8 @@ class BallTree:
 
     def limits(self, query: np.ndarray) -> np.ndarray:
         """No document inside a ball scores more than this; the last factor covers rounding."""
-        return (self.centres_of[:, query].sum(axis=1) + math.sqrt(len(query)) * self.radii) * (1 + 1e-9) + 1
+        apart = np.minimum(math.sqrt(len(query)) * self.radii, self.reaches[:, query].sum(axis=1))
+        return (self.centres_of[:, query].sum(axis=1) + apart) * (1 + 1e-9) + 1
 
     def search(self, query: np.ndarray, least: int, keep: int) -> tuple[np.ndarray, np.ndarray]:
         """Documents and scores above 0, with all that can be among the ``keep`` best; those below
