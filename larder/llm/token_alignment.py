@@ -35,9 +35,9 @@ class TokenizerPair:
     def __init__(self, folder: str):
         import sentencepiece
 
-        self.byte_level = Encoder(os.path.join(folder, BYTE_TOKENIZER))
+        self.byte_level = Encoder(os.path.join(folder, BYTE_TOKENIZER)).tokenizer
         self.pieces = sentencepiece.SentencePieceProcessor(model_file=os.path.join(folder, PIECE_TOKENIZER))
-        a = [self.byte_level.tokenizer.decode_single_token_bytes(i) for i in range(self.byte_level.tokenizer.n_vocab)]
+        a = [self.byte_level.decode_single_token_bytes(i) for i in range(self.byte_level.n_vocab)]
         b = [bytes([int(p[1:-1], 16)]) if self.pieces.is_byte(i) else p.replace("▁", " ").encode()
              for i, p in ((i, self.pieces.id_to_piece(i)) for i in range(self.pieces.vocab_size()))]
         self.bytes = pa.array(a, pa.large_binary()), pa.array(b, pa.large_binary())
@@ -45,7 +45,7 @@ class TokenizerPair:
         self.names = [pa.array([f"{i}{mark}" for mark in marks for i in range(len(x))], pa.large_string()) for x, marks in ((a, ",|"), (b, ",;"))]
 
     def encode(self, texts: list[str]) -> list[pa.ListArray]:
-        found = [x[:-1] for x in self.byte_level.encode([f" {t}" for t in texts])], self.pieces.encode(texts, num_threads=1)
+        found = [self.byte_level.encode_ordinary(f" {t}") for t in texts], self.pieces.encode(texts, num_threads=1)
         return [pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, rows)]), pa.int32()),
                                          pa.array(np.concatenate([np.asarray(r, np.int32) for r in rows] or [np.zeros(0, np.int32)]))) for rows in found]
 
