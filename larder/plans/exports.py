@@ -1,8 +1,8 @@
 """The three CRM feeds (customer profile, delivered carts, abandoned carts) in four time modes.
 
 The profile is one lazy plan: the user table left-joined to the rollup of kept carts, the user's
-own personal coupon, the latest referral date and the top-rating flag. Time modes filter the
-finished rollup (totals stay lifetime totals); no cart is pre-filtered by time.
+own personal coupon, the latest referral date and the top-rating flag. The other time modes build
+the same plan over the rows of the users that changed.
 """
 
 from __future__ import annotations
@@ -43,9 +43,7 @@ def check_mode(mode: str) -> str:
 
 # ---- users ---------------------------------------------------------------------------------
 
-def _users_base(spark, root: str | None = None, *, as_of) -> DataFrame:
-    t = _tables(spark, root)
-    as_of = resolve_as_of(t.spark, as_of)
+def _users_base(t: Tables, referrers: DataFrame) -> DataFrame:
     roll = O.user_rollup(t)
     users = t.read("app_user", "id", "email", "phone", "email_subscribed", "email_verified", "date_joined",
                    "date_registered", "last_access", "name", "surname", "locale")
@@ -53,7 +51,7 @@ def _users_base(spark, root: str | None = None, *, as_of) -> DataFrame:
     coupon = (t.read("coupon", "user_id", "type", "pending", "currency", "code").where(F.col("type") == "person")
               .select(F.col("user_id").alias("__cp_user"), F.col("pending").alias("__pending"),
                       F.col("currency").alias("wallet_currency"), F.col("code").alias("member_get_member_code")))
-    mgm = O.recent_referrers(t, as_of=as_of).toDF("__m_user", "__date_mgm")
+    mgm = referrers.toDF("__m_user", "__date_mgm")
     r5 = O.top_rated_users(t).toDF("__r_user", "__date_last_rating")
     roll2 = roll.withColumnRenamed("user_id", "__roll_user")
     j = users.join(roll2, users["id"] == roll2["__roll_user"], "left")
@@ -85,56 +83,71 @@ def _user_select(j: DataFrame, as_of) -> DataFrame:
     )
 
 
-def _user_mode_filter(mode: str, as_of):
-    """Activity filter of a mode over the joined profile (None for 'all')."""
-    if mode == "all":
-        return None
+def changed_users(t: Tables, mode: str, as_of) -> DataFrame:
+    """Each user with a deal, delivery, registration, access or referral in the time of ``mode``, once.
+
+    A user's latest deal or delivery reaches a cutoff exactly if any of their carts does, so the scans
+    of carts and users take the cutoffs as filters, and no cart outside the time is read."""
     if mode == "incremental":
-        c = to_epoch(hour_floor(as_of - timedelta(hours=6)))
-        deal = delivered = registered = access = c
-        mgm_since = hour_floor(as_of - timedelta(hours=6))
+        referral = hour_floor(as_of - timedelta(hours=6))
+        activity = access = to_epoch(referral)
     else:
-        n = 1 if mode == "day" else 30
-        day_cut = to_epoch(midnight(as_of) - timedelta(days=n))
-        deal = delivered = registered = day_cut
-        access = to_epoch(hour_floor(as_of - timedelta(days=n)))
-        mgm_since = hour_floor(as_of - timedelta(days=n))
+        days = timedelta(days=1 if mode == "day" else 30)
+        referral = hour_floor(as_of - days)
+        activity, access = to_epoch(midnight(as_of) - days), to_epoch(referral)
+    by_cart = O.carts_with_orders(t.replaced(cart=t.read("cart").where((F.col("last_update") >= activity) | (F.col("date_delivered") >= activity))),
+                                  cart_cols=["id", "cash_order_id", "status"], require_user=False).select("user_id")
+    by_user = t.read("app_user", "id", "date_registered", "last_access") \
+        .where((F.col("date_registered") >= activity) | (F.col("last_access") >= access)).select(F.col("id").alias("user_id"))
     # A referral date passes when its midnight reaches the cutoff.
-    mgm_cut = F.lit(to_epoch(mgm_since))
-    mgm_epoch = F.unix_date(F.col("__date_mgm")).cast("long") * 86400
-    reg = F.col("date_registered") if mode == "incremental" else F.floor(F.col("date_registered") / 86400) * 86400
-    return ((F.col("last_deal") >= deal) | (F.col("last_delivered") >= delivered) | (reg >= registered)
-            | (F.col("last_access") >= access) | (mgm_epoch >= mgm_cut))
+    by_referral = O.recent_referrers(t, as_of=as_of) \
+        .where(F.unix_date("date_mgm").cast("long") * 86400 >= to_epoch(referral)).select("user_id")
+    return by_cart.unionByName(by_user).unionByName(by_referral).where("user_id is not null").distinct()
+
+
+def tables_of_users(t: Tables, users: DataFrame) -> Tables:
+    """The order database reduced to what belongs to ``users`` (user_id).
+
+    Their ids, orders and carts are written first. From then on Spark knows how few they are, and
+    can send them to the scans of the larger tables instead of shuffling those."""
+    folder = new_work_dir(t.spark, "changed-users")
+
+    def stored(name: str, df: DataFrame) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return t.spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+    def only(name: str, column: str, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+        return t.read(name).join(keys.toDF(column), column, how)
+
+    ids = stored("users", users)
+    order = stored("cash_order", only("cash_order", "user_id", ids))
+    cart = stored("cart", only("cart", "cash_order_id", order.select("id")))
+    slots = cart.select("shopper_timeslot_id").unionByName(
+        cart.select(F.explode(F.flatten(F.transform("reassignments", lambda r: F.array(r["previous_shopper_timeslot_id"], r["new_shopper_timeslot_id"])))).alias("shopper_timeslot_id")))
+    coupon = t.read("coupon")
+    own = coupon.join(ids, "user_id", "left_semi")
+    used = coupon.join(ids, "user_id", "left_anti").join(cart.select(F.explode("coupon_ids").alias("id")), "id", "left_semi")
+    return t.replaced(
+        app_user=only("app_user", "id", ids), cash_order=order, cart=cart, coupon=own.unionByName(used),
+        cart_product=only("cart_product", "cart_id", cart.select("id")), shopper_bill=only("shopper_bill", "cart_id", cart.select("id")),
+        shopper_timeslot=only("shopper_timeslot", "id", slots))
 
 
 def export_users(spark, root: str | None = None, *, mode: str = "all", as_of=None) -> DataFrame:
+    """The customer profile. Every mode but ``all`` finds the users that changed first and builds the
+    profile from their rows alone; totals stay lifetime totals."""
     t = _tables(spark, root)
     check_mode(mode)
     as_of = resolve_as_of(t.spark, as_of)
-    j = _users_base(t, as_of=as_of)
-    cond = _user_mode_filter(mode, as_of)
-    if cond is not None:
-        j = j.where(cond)
-    return _user_select(j, as_of)
+    part = t if mode == "all" else tables_of_users(t, changed_users(t, mode, as_of))
+    return _user_select(_users_base(part, O.recent_referrers(t, as_of=as_of)), as_of)
 
 
 def users_changed_since(spark, root: str | None = None, *, as_of=None) -> DataFrame:
     """Ids of contactable users the incremental profile selects (each once)."""
     t = _tables(spark, root)
-    as_of = resolve_as_of(t.spark, as_of)
-    cut = to_epoch(hour_floor(as_of - timedelta(hours=6)))
-    kept = O.kept_carts(t, cart_cols=["id", "cash_order_id", "status", "last_update", "date_delivered"]) \
-        .groupBy("user_id").agg(F.max("last_update").alias("__deal"), F.max("date_delivered").alias("__deliv"))
-    users = O.contactable_users(t).select("user_id")
-    u = t.read("app_user", "id", "date_registered", "last_access")
-    mgm = O.recent_referrers(t, as_of=as_of).toDF("__m_user", "__date_mgm")
-    j = (users.join(u, users["user_id"] == u["id"])
-         .join(kept.withColumnRenamed("user_id", "__k_user"), F.col("user_id") == F.col("__k_user"), "left")
-         .join(mgm, F.col("user_id") == F.col("__m_user"), "left"))
-    mgm_epoch = F.unix_date(F.col("__date_mgm")).cast("long") * 86400
-    cond = ((F.col("__deal") >= cut) | (F.col("__deliv") >= cut) | (F.col("date_registered") >= cut)
-            | (F.col("last_access") >= cut) | (mgm_epoch >= cut))
-    return j.where(cond).select("user_id")
+    changed = changed_users(t, "incremental", resolve_as_of(t.spark, as_of))
+    return changed.join(O.contactable_users(t), "user_id", "left_semi")
 
 
 # ---- carts ---------------------------------------------------------------------------------
@@ -212,12 +225,7 @@ def export_bundle(spark: SparkSession, root: str, mode: str = "incremental", as_
     feeds = [("carts", export_carts(t, mode=mode, as_of=as_of)),
              ("abandoned", export_abandoned(t, mode=mode, as_of=as_of)),
              ("users", export_users(t, mode=mode, as_of=as_of))]
-    rows = []
-    for name, df in feeds:
-        path = f"{out_dir}/{name}"
-        write_csv(df, path, sep=sep)
-        n = spark.read.options(header="true", sep=sep, quote='"', escape='"', multiLine="true").csv(path).count()
-        rows.append((name, n))
+    rows = [(name, write_csv(df, f"{out_dir}/{name}", sep=sep).count()) for name, df in feeds]
     return spark.createDataFrame(rows, "file string, row_count long")
 
 
@@ -244,9 +252,8 @@ def export_users_month(spark, root: str, as_of=None) -> DataFrame:
 
 def write_feed(spark, df: DataFrame, name: str, out_path: str | None = None) -> DataFrame:
     """Write a feed as one headed comma-separated file (in a fresh shared folder by default) and
-    return the feed."""
-    write_csv(df, out_path or f"{new_work_dir(spark, 'crm-feed')}/{name}")
-    return df
+    return the rows written."""
+    return write_csv(df, out_path or f"{new_work_dir(spark, 'crm-feed')}/{name}")
 
 
 def export_carts_all(spark, root: str, as_of=None, out_path: str | None = None) -> DataFrame:

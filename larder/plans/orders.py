@@ -18,6 +18,7 @@ from larder.functions.time import epoch_date, hour_floor, midnight, to_epoch
 from larder.operators.links import audit_emails, cart_coupons, product_incidents, reassignments
 from larder.operators.ranking import desc_nulls_first_key
 from larder.operators.sizing import fixed
+from larder.operators.skew import split_join
 from larder.session import resolve_as_of
 from larder.sources.tables import Tables
 
@@ -63,9 +64,9 @@ def carts_with_orders(spark, root: str | None = None, *, cart_cols=None, require
     out = cart.join(co, cart["cash_order_id"] == co["__co_id"], "inner").drop("__co_id")
     if require_user:
         extra = user_cols or {}
-        users = t.read("app_user", "id", *extra).select(F.col("id").alias("__u_id"),
+        users = t.read("app_user", "id", *extra).select(F.col("id").alias("user_id"),
                                                        *[F.col(c).alias(a) for c, a in extra.items()])
-        out = out.join(users, out["user_id"] == users["__u_id"], "inner").drop("__u_id")
+        out = split_join(out, users, "user_id", t.frequent_users, F.col("id"))
     return out
 
 
@@ -138,21 +139,16 @@ def recent_referrers(spark, root: str | None = None, *, as_of=None) -> DataFrame
     t = _tables(spark, root)
     as_of = resolve_as_of(t.spark, as_of)
     since = to_epoch(midnight(as_of) - timedelta(days=7))
-    links = cart_coupons(t.read("cart", "id", "coupon_ids"))
+    carts = carts_with_orders(t, cart_cols=["id", "cash_order_id", "status", "date_delivered", "coupon_ids"],
+                              require_user=False, non_deleted=False) \
+        .where((F.col("status") == "delivered") & (F.col("date_delivered") >= since) & (F.size("coupon_ids") > 0))
+    used = carts.select("user_id", "date_delivered", F.explode("coupon_ids").alias("coupon_id"))
     coupons = (t.read("coupon", "id", "user_id", "type").where(F.col("type") == "person")
-               .select(F.col("id").alias("__cp_id"), F.col("user_id").alias("owner_id")))
-    owners = t.read("app_user", "id").withColumnRenamed("id", "__owner")
-    carts = (carts_with_orders(t, cart_cols=["id", "cash_order_id", "status", "date_delivered"],
-                               require_user=False, non_deleted=False)
-             .where((F.col("status") == "delivered") & F.col("date_delivered").isNotNull()
-                    & (F.col("date_delivered") >= since))
-             .select(F.col("id").alias("__cart"), "user_id", "date_delivered"))
-    j = (links.join(coupons, links["coupon_id"] == coupons["__cp_id"])
-         .join(owners, F.col("owner_id") == F.col("__owner"))
-         .join(carts, links["cart_id"] == carts["__cart"])
-         .where(F.col("user_id") != F.col("owner_id")))
-    return (j.groupBy(F.col("owner_id").alias("user_id"))
-            .agg(epoch_date(F.max("date_delivered")).alias("date_mgm")))
+               .select(F.col("id").alias("coupon_id"), F.col("user_id").alias("owner_id")))
+    owners = t.read("app_user", "id").withColumnRenamed("id", "owner_id")
+    return (used.join(coupons, "coupon_id").where(F.col("user_id") != F.col("owner_id"))
+            .groupBy("owner_id").agg(epoch_date(F.max("date_delivered")).alias("date_mgm"))
+            .join(owners, "owner_id", "left_semi").withColumnRenamed("owner_id", "user_id"))
 
 
 def rated_bills(spark, root: str | None = None) -> DataFrame:
@@ -446,7 +442,7 @@ def cart_facts(spark, root: str | None = None) -> DataFrame:
     rating, company and the express, on-time and incident flags. A cart with two bills by its
     shopper appears twice (both rows rank first), as the profile always counted it."""
     t = _tables(spark, root)
-    j = _facts_base(t).join(user_last_keys(t), "user_id")
+    j = split_join(_facts_base(t), user_last_keys(t), "user_id", t.frequent_users, F.col("id"))
     j = j.withColumn("is_last", F.col("__ka") == F.col("__ma")).withColumn("is_last_any", F.col("__kb") == F.col("__mb"))
     return j.select(F.col("id").alias("cart_id"), *[F.col("co_device_method").alias(c) if c == "device_method" else c
                                                     for c in FACT_COLUMNS[1:]])
@@ -517,10 +513,10 @@ def last_order_per_user(spark, root: str | None = None) -> DataFrame:
     c = c.withColumn("kb", desc_nulls_first_key(c, "expected_delivering_time", "last_update", "id"))
     c = c.select("user_id", "id", "ka", "kb")
     tops = c.groupBy("user_id").agg(F.max("ka").alias("ma"), F.max("kb").alias("mb"))
-    cand = (c.join(tops, "user_id").where((F.col("ka") == F.col("ma")) | (F.col("kb") == F.col("mb")))
+    cand = (split_join(c, tops, "user_id", t.frequent_users, F.col("id")).where((F.col("ka") == F.col("ma")) | (F.col("kb") == F.col("mb")))
             .select("user_id", F.col("id").alias("cart_id"), F.col("ka").alias("cka"), F.col("kb").alias("ckb")))
     # Rank = 1 + carts of the user strictly ahead; counted by a join of the few candidates per user.
-    ahead = (cand.join(c, "user_id")
+    ahead = (split_join(c, cand, "user_id", t.frequent_users, F.col("id"))
              .groupBy("user_id", "cart_id")
              .agg((F.count_if(F.col("ka") > F.col("cka")) + 1).cast("int").alias("rank_last"),
                   (F.count_if(F.col("kb") > F.col("ckb")) + 1).cast("int").alias("rank_last_any")))

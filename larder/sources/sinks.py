@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from larder.session import new_work_dir
+
 # CSV dialect of the feeds: UTF-8, header, double-quote quoting and escaping, empty strings kept
 # as empty cells, no whitespace trimming, nested values already rendered as JSON text.
 CSV_OPTIONS = {
@@ -20,22 +22,16 @@ CSV_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, sep: str = ",", mode: str = "overwrite", single_file: bool = True) -> str:
-    """Write a headed CSV. ``single_file`` yields one part file in the folder (the feeds are
-    consumed as one file each); turn it off to write in parallel."""
-    opts = dict(CSV_OPTIONS, sep=sep)
-    out = df.coalesce(1) if single_file else df
-    out.write.mode(mode).options(**opts).csv(path)
-    return path
-
+def write_csv(df: DataFrame, path: str, sep: str = ",", mode: str = "overwrite") -> DataFrame:
+    """Write ``df`` as one headed CSV file in the folder ``path`` and return the rows written.
 
-def read_csv(spark, path: str, schema=None, sep: str = ",", multiline: bool = True) -> DataFrame:
-    """Read a headed CSV by position against ``schema`` with the feed dialect."""
-    reader = spark.read.options(header="true", sep=sep, quote='"', escape='"', multiLine=str(multiline).lower(),
-                                encoding="UTF-8")
-    if schema is not None:
-        reader = reader.schema(schema).option("mode", "FAILFAST")
-    return reader.csv(path)
+    The rows are computed and stored in parallel, in a fresh shared folder. One task then only copies
+    them, as the feeds are consumed as one file each."""
+    staged = f"{new_work_dir(df.sparkSession, 'csv')}/rows"
+    df.write.parquet(staged)
+    rows = df.sparkSession.read.schema(df.schema).parquet(staged)
+    rows.coalesce(1).write.mode(mode).options(**dict(CSV_OPTIONS, sep=sep)).csv(path)
+    return rows
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> str:

@@ -6,8 +6,12 @@ job needs so the scan prunes columns and receives pushed-down filters.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
+from larder.operators.skew import frequent_values
+
 # Tables whose size is fixed by the business (400 postcodes, 60 shops); safe to broadcast.
 FIXED_SIZE_TABLES = ("postcode", "shop")
 
@@ -31,11 +35,13 @@ class Tables:
             df = self._relations[name] = self.spark.read.parquet(self.path(name))
         return df.select(*cols) if cols else df
 
-    def __getattr__(self, name: str):
-        if name.startswith("_"):
-            raise AttributeError(name)
-        return self.read(name)
-
+    def replaced(self, **tables: DataFrame) -> Tables:
+        """The same tables, but with the given ones in place of those of that name."""
+        other = Tables(self.spark, self.root)
+        other._relations = self._relations | tables
+        return other
 
-def scan_table(spark: SparkSession, root: str, name: str, *cols: str) -> DataFrame:
-    return Tables(spark, root).read(name, *cols)
+    @cached_property
+    def frequent_users(self) -> DataFrame:
+        """Accounts with so many orders that joins by user have to split them."""
+        return frequent_values(self.read("cash_order", "user_id"), "user_id")
