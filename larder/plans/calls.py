@@ -50,14 +50,14 @@ def load_calls(spark, root: str, state_dir: str | None = None, ledger_dir: str |
     (by default a fresh folder in the shared folder, i.e. a load from an empty table). The state
     keeps each stored record's landing, so merging a later run, or rerunning, gives the same table
     as one run over all landings."""
-    from larder.plans.jobs import run_load
+    from larder.plans.jobs import run_keyed_load
     from larder.streaming.calls import kept_calls, merge_calls
 
     work = new_work_dir(spark, "calls-load") if state_dir is None or ledger_dir is None else None
     state_dir = state_dir or f"{work}/table"
     ledger_dir = ledger_dir or f"{work}/ledger"
     pages = Tables(spark, root).read("api_page").where(F.col("file_path").startswith("landing/calls/"))
-    state = run_load(spark, pages, state_dir, ledger_dir, lambda prev, new: merge_calls(prev, kept_calls(new)))
+    state = run_keyed_load(spark, pages, state_dir, ledger_dir, kept_calls, merge_calls)
     if state is None:
         return spark.createDataFrame([], call_records(pages).select(*CALL_COLUMNS).schema)
     return state.select(*CALL_COLUMNS)
@@ -68,15 +68,15 @@ def load_calls_incremental(spark, root: str, state_dir: str | None = None, ledge
     """The calls table after two loads onto one table and one ledger: the first sees the pages landed
     before ``first_before`` (midnight of the job clock's day), the second all pages. ``load_no`` tells
     which load stored a record."""
-    from larder.plans.jobs import run_load, work_dirs
+    from larder.plans.jobs import run_keyed_load, work_dirs
     from larder.streaming.calls import kept_calls, merge_calls
 
     state_dir, ledger_dir = work_dirs(spark, "calls-incremental", state_dir, ledger_dir)
     pages = Tables(spark, root).read("api_page").where(F.col("file_path").startswith("landing/calls/"))
     earlier = pages.where(F.col("landed_at") < F.lit(first_before or midnight(resolve_as_of(spark))))
     for load_no, landed in ((1, earlier), (2, pages)):
-        state = run_load(spark, landed, state_dir, ledger_dir,
-                         lambda prev, new: merge_calls(prev, kept_calls(new).withColumn("load_no", F.lit(load_no))))
+        state = run_keyed_load(spark, landed, state_dir, ledger_dir,
+                               lambda new: kept_calls(new).withColumn("load_no", F.lit(load_no)), merge_calls)
     if state is None:
         state = call_records(pages.limit(0)).withColumn("load_no", F.lit(0))
     return state.select(*CALL_COLUMNS, "load_no")
@@ -87,8 +87,9 @@ def reload_calls_period(spark, root: str, start: datetime = RELOAD_START, end: d
     """The calls table after its calls started from ``start`` until before ``end`` are replaced by the
     last landed state of all landed calls of that period. This brings in calls that landed too late
     for the look-back of the regular loads."""
-    from larder.plans.jobs import change_table, work_dirs
+    from larder.plans.jobs import commit_change, next_version, read_ledger, work_dirs
     from larder.streaming.calls import STATE_KEYS
+    from larder.streaming.partitions import PartitionedTable
 
     state_dir, ledger_dir = work_dirs(spark, "calls-reload", state_dir, ledger_dir)
     stored = load_calls(spark, root, state_dir, ledger_dir)
@@ -96,11 +97,16 @@ def reload_calls_period(spark, root: str, start: datetime = RELOAD_START, end: d
     period = latest_version(records, "id", ["landed_at", "file_path", "record_no"], CALL_COLUMNS) \
         .where((F.col("started_at") >= to_epoch(start)) & (F.col("started_at") < to_epoch(end)))
 
-    def replace(table: DataFrame) -> DataFrame:
-        return table.join(period.select("id"), "id", "left_anti").unionByName(period.select(*STATE_KEYS, *CALL_COLUMNS))
+    def replace(table: DataFrame, period: DataFrame) -> DataFrame:
+        return table.join(period.select("id"), "id", "left_anti").unionByName(period)
 
-    changed = change_table(spark, state_dir, ledger_dir, replace)
-    return stored if changed is None else changed.select(*CALL_COLUMNS)
+    ledger, table = read_ledger(spark, ledger_dir), PartitionedTable(spark, state_dir)
+    if ledger is None or table.read() is None:
+        return stored
+    version = next_version(ledger)
+    table.merge(period.select(*STATE_KEYS, *CALL_COLUMNS), "id", lambda old, new: new if old is None else replace(old, new), version)
+    commit_change(spark, ledger_dir, version)
+    return table.rows(before=version + 1).select(*CALL_COLUMNS)
 
 
 def latest_calls(recs: DataFrame, cols: list[str] = CALL_COLUMNS) -> DataFrame:

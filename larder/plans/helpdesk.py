@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from larder.plans.common import epoch_of_midnight_days_before, latest_version
 from larder.sources import landing
 from larder.sources.tables import Tables
+from larder.streaming.state import VersionedTable
 
 LOOKBACK_DAYS = 4
 # The snapshot is dated to the day before a run that lands early in the morning.
@@ -115,12 +116,19 @@ def conversation_history(api_page: DataFrame, prev: DataFrame | None = None, loo
     return final, snapshot
 
 
+def stored_snapshot(spark, snapshot_dir: str) -> DataFrame | None:
+    """Snapshot pairs with the version ``v`` that wrote them; None before the first load."""
+    if not VersionedTable(spark, snapshot_dir).exists():
+        return None
+    return spark.read.schema("id bigint, v int, active_date date").parquet(snapshot_dir)
+
+
 def run_conversation_load(spark, root: str, state_dir: str | None = None, ledger_dir: str | None = None,
                           snapshot_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Load the pending conversation pulls onto the stored table, append the new (active_date, id)
     snapshot pairs (partitioned by active_date, one folder per table version so a repeated run
     rewrites rather than duplicates), then write the table. Returns the table and the snapshot."""
-    from larder.plans.jobs import read_ledger, run_load, work_dirs
+    from larder.plans.jobs import run_load, work_dirs
     state_dir, ledger_dir = work_dirs(spark, "conversations", state_dir, ledger_dir)
     snapshot_dir = snapshot_dir or state_dir.rstrip("/") + "-snapshot"
     pages = Tables(spark, root).read("api_page").where(F.col("file_path").startswith("landing/conversations/"))
@@ -129,12 +137,13 @@ def run_conversation_load(spark, root: str, state_dir: str | None = None, ledger
 
     def merge(prev, new_pages, version):
         table, snap = conversation_history(new_pages, prev, cached=cached)
-        recorded = read_ledger(spark, snapshot_dir)
+        recorded = stored_snapshot(spark, snapshot_dir)
         if recorded is not None:
+            recorded = recorded.where(F.col("v") < version)  # a run that failed may have left this version behind
             snap = snap.join(recorded.select("active_date", "id"),
                              (snap["active_date"] == recorded["active_date"]) & (snap["id"] == recorded["id"]),
                              "left_anti")
-        snap.repartition("active_date").write.mode("overwrite").partitionBy("active_date") \
+        snap.hint("rebalance", "active_date").write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("active_date") \
             .parquet(f"{snapshot_dir}/v={version}")
         return table
 
@@ -144,7 +153,7 @@ def run_conversation_load(spark, root: str, state_dir: str | None = None, ledger
         for df in cached:
             df.unpersist()
     empty_table, empty_snap = conversation_history(pages.limit(0))
-    snap = read_ledger(spark, snapshot_dir)
+    snap = stored_snapshot(spark, snapshot_dir)
     snap = empty_snap if snap is None else snap.select("active_date", "id").distinct()
     return (empty_table if state is None else state.select(*CONVERSATION_COLUMNS)), snap
 

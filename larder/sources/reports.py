@@ -46,7 +46,7 @@ def parse_fields(line: Column, names: list[str]) -> Column:
                                        "ignoreLeadingWhiteSpace": "false",
                                        "ignoreTrailingWhiteSpace": "false", "mode": "PERMISSIVE"})
     # Field count: separators outside quoted sections, plus one.
-    unquoted = F.regexp_replace(line, r'"([^"]|"")*"', "")
+    unquoted = F.regexp_replace(line, '"[^"]*"', "")
     ok = F.size(F.split(unquoted, ",", -1)) == len(names)
     fields = [F.when(parsed[f"f{i}"] != "", parsed[f"f{i}"]).alias(n) for i, n in enumerate(names)]
     return F.struct(*fields, ok.alias("__ok"))
@@ -68,18 +68,53 @@ MARK = "\x01"
 MASKED = {MARK: f"{MARK}0", "\n": f"{MARK}1", "\r": f"{MARK}2", ",": f"{MARK}3"}
 
 
-def quoted_records(df: DataFrame) -> DataFrame:
-    """One row per CSV record: the file columns plus ``record_no`` (from 0) and ``record``. A line
-    break inside quotes belongs to the record and is masked in it, as are commas there. Every other
-    piece between two quotes is inside of them, whatever the quotes stand for."""
+def masked_records(content: Column) -> Column:
+    """The CSV records of a file. A line break inside quotes belongs to the record and is masked in it,
+    as are commas there. Every other piece between two quotes is inside of them, whatever the quotes
+    stand for."""
     def mask(piece: Column, i: Column) -> Column:
         inside = piece
         for text, masked in MASKED.items():
             inside = F.replace(inside, F.lit(text), F.lit(masked))
         return F.when(i % 2 == 1, inside).otherwise(F.replace(piece, F.lit(MARK), F.lit(MASKED[MARK])))
 
-    whole = F.array_join(F.transform(F.split("content", '"', -1), mask), '"')
-    return df.select(*[c for c in df.columns if c != "content"], F.posexplode(split_lines(whole)).alias("record_no", "record"))
+    return split_lines(F.array_join(F.transform(F.split(content, '"', -1), mask), '"'))
+
+
+def quoted_records(df: DataFrame) -> DataFrame:
+    """One row per CSV record: the file columns plus ``record_no`` (from 0) and the masked ``record``."""
+    return df.select(*[c for c in df.columns if c != "content"], F.posexplode(masked_records(F.col("content"))).alias("record_no", "record"))
+
+
+def headed_records(df: DataFrame) -> DataFrame:
+    """One row per CSV record after the first that is not blank: the file columns, ``record_no`` and
+    ``cells``, a map from the names in the first record, without space around them, to the record's
+    cells. A record may lack cells; of repeated names the first counts, and cells without one are left out."""
+    lines = df.withColumn("__lines", masked_records(F.col("content"))).withColumn(
+        "__names", F.transform(quoted_cells(F.get("__lines", F.lit(0))), lambda n: F.coalesce(F.trim(n), F.lit(""))))
+    rows = lines.select(*[c for c in df.columns if c != "content"], "__names", F.posexplode("__lines").alias("record_no", "record")) \
+        .where((F.col("record_no") > 0) & not_blank(F.col("record")))
+    names = F.array_distinct("__names")
+    cells = F.transform(names, lambda n: F.get("__cells", (F.array_position("__names", n) - 1).cast("int")))
+    return rows.withColumn("__cells", quoted_cells(F.col("record"))).withColumn("cells", F.map_from_arrays(names, cells)) \
+        .drop("__names", "__cells", "record")
+
+
+#: Types that a column of text can have, narrowest first.
+INFERRED_TYPES = ("bigint", "double", "date", "timestamp", "string")
+
+
+def inferred_types(records: DataFrame, by: list[str]) -> DataFrame:
+    """Type of every named column of ``headed_records``, over all files with equal values of ``by``: the
+    first of ``INFERRED_TYPES`` that every filled cell can take, and ``string`` if none is filled. Adds
+    ``column_name``, ``column_type``, and the numbers of ``filled`` cells and of ``records``."""
+    cells = records.select(*by, F.explode("cells").alias("column_name", "cell"))
+    fits = {t: F.bool_and(F.col("cell").try_cast(t).isNotNull()).alias(t) for t in INFERRED_TYPES[:-1]}
+    found = cells.groupBy(*by, "column_name").agg(
+        *[f if t != "date" else F.bool_and(F.col("cell").rlike(r"^\d{4}-\d{2}-\d{2}$") & F.col("cell").try_cast("date").isNotNull()).alias(t) for t, f in fits.items()],
+        F.count("cell").alias("filled"), F.count("*").alias("records"))
+    kind = F.coalesce(*[F.when(F.col(t), F.lit(t)) for t in INFERRED_TYPES[:-1]], F.lit("string"))
+    return found.select(*by, "column_name", kind.alias("column_type"), "filled", "records")
 
 
 def plain_text(masked: Column) -> Column:

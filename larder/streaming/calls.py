@@ -15,7 +15,8 @@ from larder.operators.merge import replay_upsert
 from larder.plans.calls import CALL_COLUMNS, LOOKBACK_DAYS
 from larder.plans.common import epoch_of_midnight_days_before
 from larder.sources import landing
-from larder.streaming.state import VersionedTable
+from larder.sources.schemas import CALL
+from larder.streaming.partitions import PartitionedTable
 
 PAGE_SCHEMA = "file_path string, landed_at timestamp, length long, body string"
 STATE_KEYS = ["file_path", "landed_at", "record_no"]
@@ -36,11 +37,10 @@ def merge_calls(state: DataFrame | None, kept: DataFrame) -> DataFrame:
 def run_call_stream(spark: SparkSession, landing_dir: str, state_dir: str, checkpoint_dir: str,
                     files_per_trigger: int = 1, lookback_days: int = LOOKBACK_DAYS) -> None:
     """Process every landed page file not yet processed (``availableNow``), then stop."""
-    table = VersionedTable(spark, state_dir)
+    table = PartitionedTable(spark, state_dir)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        prev = table.read(before=batch_id)
-        table.write(merge_calls(prev, kept_calls(batch, lookback_days)), batch_id)
+        table.merge(kept_calls(batch, lookback_days), "id", merge_calls, batch_id)
 
     stream = (spark.readStream.schema(PAGE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
               .option("maxFileAge", "36500d").parquet(landing_dir))
@@ -49,6 +49,7 @@ def run_call_stream(spark: SparkSession, landing_dir: str, state_dir: str, check
     q.awaitTermination()
 
 
-def calls_state(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    df = VersionedTable(spark, state_dir).read()
-    return None if df is None else df.select(*CALL_COLUMNS)
+def calls_state(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The stored calls; none before the first page."""
+    table = PartitionedTable(spark, state_dir).rows()
+    return (spark.createDataFrame([], CALL) if table is None else table).select(*CALL_COLUMNS)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.sources import landing
+from larder.streaming.state import VersionedTable
 
 PAGE_SCHEMA = "file_path string, landed_at timestamp, length long, body string"
 EVENT_COLUMNS = ["created", "id", "recipient", "type", "email_campaign_id"]
@@ -86,7 +87,6 @@ def dedup_step(events: DataFrame, prev_keys: DataFrame | None, prev_max, delay_m
 
 def run_event_dedup(spark: SparkSession, landing_dir: str, out_dir: str, state_dir: str, checkpoint_dir: str,
                     files_per_trigger: int = 64, delay_ms: int = DELAY_MS) -> None:
-    from larder.streaming.state import VersionedTable
     keys_table = VersionedTable(spark, f"{state_dir}/keys")
     max_table = VersionedTable(spark, f"{state_dir}/max")
 
@@ -107,5 +107,7 @@ def run_event_dedup(spark: SparkSession, landing_dir: str, out_dir: str, state_d
 
 
 def dedup_output(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.schema("created long, id string, recipient string, type string, email_campaign_id long") \
-        .parquet(out_dir).select(*EVENT_COLUMNS)
+    """The kept events; none before the first page."""
+    schema = "created long, id string, recipient string, type string, email_campaign_id long"
+    written = VersionedTable(spark, out_dir).exists()
+    return (spark.read.schema(schema).parquet(out_dir) if written else spark.createDataFrame([], schema)).select(*EVENT_COLUMNS)

@@ -22,6 +22,10 @@ class VersionedTable:
         path = jvm.org.apache.hadoop.fs.Path(self.root)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def exists(self) -> bool:
+        fs, path = self._fs()
+        return fs.exists(path)
+
     def versions(self) -> list[int]:
         fs, path = self._fs()
         jvm = self.spark._jvm
