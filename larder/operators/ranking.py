@@ -1,4 +1,4 @@
-"""Rank-1 selection without window partitions.
+"""Ranks and positions without large window partitions.
 
 A window partitioned by user sorts all of one user's rows in one task, and one corporate
 account owns a large share of all carts. These helpers find rank-1 rows by a grouped ``max`` of
@@ -7,10 +7,14 @@ an ordering key (partial aggregation splits hot groups across tasks) and join it
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from larder.session import shared_dir
+
 
 def _zero(dtype: T.DataType) -> Column:
     if isinstance(dtype, T.BooleanType):
@@ -40,18 +44,16 @@ def desc_nulls_first_key(df: DataFrame, *exprs: Column | str) -> Column:
     return F.struct(*parts)
 
 
-def first_rank_flag(df: DataFrame, keys: list[str], order: list, flag: str) -> DataFrame:
-    """Add boolean ``flag``: the row is rank 1 (ties included) within ``keys`` by ``order``
-    (all descending, nulls first). Rows with a null group key form one group, as in SQL."""
-    k = f"__k_{flag}"
-    with_key = df.withColumn(k, desc_nulls_first_key(df, *order))
-    tops = with_key.groupBy(*keys).agg(F.max(k).alias(f"{k}_max"))
-    cond = [with_key[c].eqNullSafe(tops[c]) for c in keys]
-    out = with_key.join(tops, cond, "left")
-    out = out.withColumn(flag, F.col(k) == F.col(f"{k}_max"))
-    return out.drop(*[tops[c] for c in keys]).drop(k, f"{k}_max")
-
+def numbered(df: DataFrame, name: str, *order: Column) -> DataFrame:
+    """``df`` sorted by ``order``, with the position of each row (from 1) in the column ``name``.
 
-def rank_1(df: DataFrame, keys: list[str], order: list) -> DataFrame:
-    """Rows of rank 1 within ``keys`` (ties kept)."""
-    return first_rank_flag(df, keys, order, "__top").where("__top").drop("__top")
+    Rows are dealt to tasks by ranges of the order and sorted there. A row's position is its place in
+    its range plus the number of rows in all ranges before, so no task ever holds the whole table."""
+    shared_dir(df.sparkSession)
+    placed = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("__at", F.monotonically_increasing_id()).checkpoint()
+    part, place = F.shiftright("__at", 33), F.col("__at").bitwiseAND((1 << 33) - 1)
+    sizes = placed.groupBy(part.alias("part")).count().orderBy("part").collect()  # one row per task
+    before = dict(zip((r["part"] for r in sizes), accumulate((r["count"] for r in sizes), initial=0)))
+    starts = df.sparkSession.createDataFrame(list(before.items()), "__part bigint, __before bigint")
+    return placed.join(F.broadcast(starts), part == F.col("__part")) \
+        .withColumn(name, F.col("__before") + place + 1).drop("__at", "__part", "__before").orderBy(name)

@@ -89,7 +89,7 @@ def reload_calls_period(spark, root: str, start: datetime = RELOAD_START, end: d
     for the look-back of the regular loads."""
     from larder.plans.jobs import commit_change, next_version, read_ledger, work_dirs
     from larder.streaming.calls import STATE_KEYS
-    from larder.streaming.partitions import PartitionedTable
+    from larder.streaming.partitions import PartitionedTable, bucket_of
 
     state_dir, ledger_dir = work_dirs(spark, "calls-reload", state_dir, ledger_dir)
     stored = load_calls(spark, root, state_dir, ledger_dir)
@@ -104,7 +104,7 @@ def reload_calls_period(spark, root: str, start: datetime = RELOAD_START, end: d
     if ledger is None or table.read() is None:
         return stored
     version = next_version(ledger)
-    table.merge(period.select(*STATE_KEYS, *CALL_COLUMNS), "id", lambda old, new: new if old is None else replace(old, new), version)
+    table.merge(period.select(*STATE_KEYS, *CALL_COLUMNS), bucket_of("id"), lambda old, new: new if old is None else replace(old, new), version)
     commit_change(spark, ledger_dir, version)
     return table.rows(before=version + 1).select(*CALL_COLUMNS)
 

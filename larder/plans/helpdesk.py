@@ -75,7 +75,6 @@ def conversation_history(api_page: DataFrame, prev: DataFrame | None = None, loo
     runs = runs.withColumn("run_no", F.row_number().over(Window.orderBy("run")))
     runs = runs.withColumn("run_cutoff", cutoff_of(F.col("run"))) \
         .withColumn("active_date", F.to_date(F.col("run") - F.expr(f"INTERVAL {SNAPSHOT_SHIFT_HOURS} HOURS")))
-    runs = F.broadcast(runs)
     last_no = runs.agg(F.max("run_no").alias("last_no"))
     b = batch.join(runs.select("run", "run_no"), batch["landed_at"] == runs["run"]).select(*CONVERSATION_COLUMNS, "run_no")
     if prev is not None:
@@ -87,7 +86,7 @@ def conversation_history(api_page: DataFrame, prev: DataFrame | None = None, loo
     b = b.withColumn("__chain", F.when(F.col("id").isNotNull(), F.col("id").cast("string")).otherwise(loose))
     appearances = b.select("__chain", "run_no").distinct()
     nxt = appearances.withColumn("next_app", F.lead("run_no").over(Window.partitionBy("__chain").orderBy("run_no")))
-    b = b.join(nxt, ["__chain", "run_no"]).crossJoin(F.broadcast(last_no))
+    b = b.join(nxt, ["__chain", "run_no"]).crossJoin(last_no)
     # First non-empty run after the appearance, if the row is still stored then.
     b = b.withColumn("close_no", F.when((F.col("run_no") < F.col("last_no"))
                                         & (F.col("next_app").isNull() | (F.col("next_app") > F.col("run_no") + 1)),

@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.streaming.partitions import PartitionedTable
+from larder.streaming.partitions import PartitionedTable, bucket_of
 from larder.streaming.state import VersionedTable
 
 LEDGER_KEYS = ["file_path", "length", "landed_at"]
@@ -113,5 +113,5 @@ def run_keyed_load(spark: SparkSession, landed: DataFrame, state_dir: str, ledge
     """As ``run_load``, for merges that treat each ``key`` by itself: only the buckets into which the
     keys of the new rows fall are read and written. ``rows_of`` makes the rows of new files."""
     table = PartitionedTable(spark, state_dir)
-    done = consume(spark, landed, ledger_dir, lambda new, version: table.merge(rows_of(new), key, merge, version))
+    done = consume(spark, landed, ledger_dir, lambda new, version: table.merge(rows_of(new), bucket_of(key), merge, version))
     return table.rows(before=done)

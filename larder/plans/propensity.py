@@ -55,16 +55,16 @@ def propensity_frame(t: Tables, as_of=None) -> DataFrame:
 
 
 def reorder_propensity(spark, root: str, as_of=None) -> DataFrame:
-    """(user_id, score in [0, 1]) for every user with a delivered order before the window."""
+    """(user_id, score in [0, 1]) for every user with a delivered order before the window. Where all or
+    none of them ordered again there is nothing to learn, and that share is everybody's score."""
     t = Tables(spark, root)
     df = propensity_frame(t, as_of).persist()
     vec = VectorAssembler(inputCols=FEATURES, outputCol="raw").transform(df)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(vec).transform(vec)
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    labels = df.agg(F.countDistinct("label")).first()[0]
-    if labels < 2:
-        # One class only: the model is undefined; fall back to a recency score.
-        return df.select("user_id", (F.lit(1.0) / (F.lit(1.0) + F.col("recency_days") / 30.0)).alias("score"))
+    seen = df.agg(F.min("label"), F.max("label")).first()
+    if seen[0] == seen[1]:
+        return df.select("user_id", F.lit(seen[0]).cast("double").alias("score"))
     model = lr.fit(scaled)
     scored = model.transform(scaled)
     return scored.select("user_id", vector_to_array("probability")[1].alias("score"))

@@ -16,7 +16,7 @@ from larder.plans.calls import CALL_COLUMNS, LOOKBACK_DAYS
 from larder.plans.common import epoch_of_midnight_days_before
 from larder.sources import landing
 from larder.sources.schemas import CALL
-from larder.streaming.partitions import PartitionedTable
+from larder.streaming.partitions import PartitionedTable, bucket_of
 
 PAGE_SCHEMA = "file_path string, landed_at timestamp, length long, body string"
 STATE_KEYS = ["file_path", "landed_at", "record_no"]
@@ -40,7 +40,7 @@ def run_call_stream(spark: SparkSession, landing_dir: str, state_dir: str, check
     table = PartitionedTable(spark, state_dir)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(kept_calls(batch, lookback_days), "id", merge_calls, batch_id)
+        table.merge(kept_calls(batch, lookback_days), bucket_of("id"), merge_calls, batch_id)
 
     stream = (spark.readStream.schema(PAGE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
               .option("maxFileAge", "36500d").parquet(landing_dir))

@@ -18,6 +18,11 @@ from larder.streaming.state import VersionedTable
 BUCKETS = 32
 
 
+def bucket_of(key: str) -> Column:
+    """Part of a row in a table that is split by the hash of ``key``."""
+    return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
+
+
 class PartitionedTable(VersionedTable):
     def paths(self, before: int | None = None) -> list[str]:
         """Folder of the newest version of every partition."""
@@ -39,17 +44,22 @@ class PartitionedTable(VersionedTable):
         df.hint("rebalance", by).write.mode("overwrite").option("partitionOverwriteMode", "static") \
             .partitionBy(by).parquet(self.path_of(version))
 
-    def merge(self, rows: DataFrame, key: str, change: Callable[[DataFrame | None, DataFrame], DataFrame], version: int) -> None:
-        """Write ``change(stored rows, rows)`` for the buckets of ``key`` that ``rows`` fall into.
-        ``change`` must keep apart rows of different keys, and drop no bucket's last row."""
-        bucket: Column = F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
-        touched = [r[0] for r in rows.select(bucket).distinct().collect()]  # BUCKETS numbers at most
+    def merge(self, rows: DataFrame, part: Column, change: Callable[[DataFrame | None, DataFrame], DataFrame], version: int) -> None:
+        """Write ``change(stored rows, rows)`` for the parts into which ``rows`` fall. ``part`` is a whole
+        number, never null, made of a row's key. ``change`` must keep apart rows of different keys, and
+        leave no part empty."""
+        touched = [r[0] for r in rows.select(part).distinct().collect()]
         stored = self.read(before=version)
         if stored is not None:
-            stored = stored.where(F.col("bucket").isin(touched)).drop("bucket")
-        self.write(change(stored, rows).withColumn("bucket", bucket), version, "bucket")
+            stored = stored.where(F.col("part").isin(touched)).drop("part")
+        self.write(change(stored, rows).withColumn("part", part), version, "part")
+
+    def newest(self, before: int | None = None) -> DataFrame | None:
+        """Rows of the part with the greatest number; only its files are read."""
+        parts = [int(path.rpartition("=")[2]) for path in self.paths(before)]
+        return self.rows(before, F.col("part") == max(parts)) if parts else None
 
-    def rows(self, before: int | None = None) -> DataFrame | None:
+    def rows(self, before: int | None = None, where: Column | bool = True) -> DataFrame | None:
         """The table without the column that splits it."""
         table = self.read(before)
-        return None if table is None else table.drop("bucket")
+        return None if table is None else table.where(where if isinstance(where, Column) else F.lit(where)).drop("part")
