@@ -16,22 +16,25 @@ SHARE = 1 / 10_000
 LEAST_ROWS = 100_000
 
 
-def frequent_values(df: DataFrame, key: str, share: float = SHARE, least: int = LEAST_ROWS) -> DataFrame:
-    """Frequent values of ``key`` and the number of ``parts`` over which to deal each of them."""
-    counts = df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("value")).agg(F.count(F.lit(1)).alias("n"))
-    total = df.agg(F.count(key)).first()[0]
-    limit = max(least, int(total * share))
-    rows = counts.where(F.col("n") > limit).select("value", F.ceil(F.col("n") / limit).cast("int").alias("parts")).collect()
-    return df.sparkSession.createDataFrame(rows, counts.select("value", F.lit(1).alias("parts")).schema)
+def frequent_values(df: DataFrame, key: str, share: float = SHARE, least: int = LEAST_ROWS) -> dict:
+    """Frequent values of ``key``, each with the number of parts over which to deal its rows."""
+    limit = max(least, int(df.count() * share))
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > limit)
+    return {r[key]: -(-r["rows"] // limit) for r in counts.collect()}
 
 
-def split_join(large: DataFrame, small: DataFrame, key: str, frequent: DataFrame, spread: Column, how: str = "inner") -> DataFrame:
+def split_join(large: DataFrame, small: DataFrame, key: str, frequent: dict, spread: Column, how: str = "inner") -> DataFrame:
     """Join ``large`` to ``small`` on the column ``key`` of both, which the result has once.
 
     ``frequent`` comes from ``frequent_values``. Rows of ``large`` with such a key are dealt out by
     the hash of ``spread``, which should differ between them."""
+    if not frequent:
+        return large.join(small, key, how)
+    kind = large.select(F.col(key).alias("__value")).schema.add("__parts", "integer")
+    parts = F.broadcast(large.sparkSession.createDataFrame(list(frequent.items()), kind))
+
     def parts_of(df: DataFrame) -> DataFrame:
-        return df.join(F.broadcast(frequent.toDF("__value", "__parts")), F.col(key) == F.col("__value"), "left")
+        return df.join(parts, F.col(key) == F.col("__value"), "left")
 
     left = parts_of(large).withColumn("__part", F.pmod(F.xxhash64(spread), F.coalesce("__parts", F.lit(1))).cast("int"))
     right = parts_of(small).withColumn("__part", F.explode(F.sequence(F.lit(0), F.coalesce("__parts", F.lit(1)) - 1)))

@@ -83,7 +83,13 @@ def _user_select(j: DataFrame, as_of) -> DataFrame:
     )
 
 
-def changed_users(t: Tables, mode: str, as_of) -> DataFrame:
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to ``path`` and read again, so that it is computed once and its size is known."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def changed_users(t: Tables, mode: str, as_of, referrers: DataFrame) -> DataFrame:
     """Each user with a deal, delivery, registration, access or referral in the time of ``mode``, once.
 
     A user's latest deal or delivery reaches a cutoff exactly if any of their carts does, so the scans
@@ -100,28 +106,22 @@ def changed_users(t: Tables, mode: str, as_of) -> DataFrame:
     by_user = t.read("app_user", "id", "date_registered", "last_access") \
         .where((F.col("date_registered") >= activity) | (F.col("last_access") >= access)).select(F.col("id").alias("user_id"))
     # A referral date passes when its midnight reaches the cutoff.
-    by_referral = O.recent_referrers(t, as_of=as_of) \
+    by_referral = referrers \
         .where(F.unix_date("date_mgm").cast("long") * 86400 >= to_epoch(referral)).select("user_id")
     return by_cart.unionByName(by_user).unionByName(by_referral).where("user_id is not null").distinct()
 
 
-def tables_of_users(t: Tables, users: DataFrame) -> Tables:
+def tables_of_users(t: Tables, users: DataFrame, folder: str) -> Tables:
     """The order database reduced to what belongs to ``users`` (user_id).
 
-    Their ids, orders and carts are written first. From then on Spark knows how few they are, and
+    Their ids, orders and carts are written to ``folder`` first. From then on Spark knows how few they are, and
     can send them to the scans of the larger tables instead of shuffling those."""
-    folder = new_work_dir(t.spark, "changed-users")
-
-    def stored(name: str, df: DataFrame) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
-        return t.spark.read.schema(df.schema).parquet(f"{folder}/{name}")
-
     def only(name: str, column: str, keys: DataFrame, how: str = "left_semi") -> DataFrame:
         return t.read(name).join(keys.toDF(column), column, how)
 
-    ids = stored("users", users)
-    order = stored("cash_order", only("cash_order", "user_id", ids))
-    cart = stored("cart", only("cart", "cash_order_id", order.select("id")))
+    ids = stored(users, f"{folder}/users")
+    order = stored(only("cash_order", "user_id", ids), f"{folder}/cash_order")
+    cart = stored(only("cart", "cash_order_id", order.select("id")), f"{folder}/cart")
     slots = cart.select("shopper_timeslot_id").unionByName(
         cart.select(F.explode(F.flatten(F.transform("reassignments", lambda r: F.array(r["previous_shopper_timeslot_id"], r["new_shopper_timeslot_id"])))).alias("shopper_timeslot_id")))
     coupon = t.read("coupon")
@@ -139,14 +139,19 @@ def export_users(spark, root: str | None = None, *, mode: str = "all", as_of=Non
     t = _tables(spark, root)
     check_mode(mode)
     as_of = resolve_as_of(t.spark, as_of)
-    part = t if mode == "all" else tables_of_users(t, changed_users(t, mode, as_of))
-    return _user_select(_users_base(part, O.recent_referrers(t, as_of=as_of)), as_of)
+    referrers = O.recent_referrers(t, as_of=as_of)
+    if mode != "all":
+        folder = new_work_dir(t.spark, "changed-users")
+        referrers = stored(referrers, f"{folder}/referrers")
+        t = tables_of_users(t, changed_users(t, mode, as_of, referrers), folder)
+    return _user_select(_users_base(t, referrers), as_of)
 
 
 def users_changed_since(spark, root: str | None = None, *, as_of=None) -> DataFrame:
     """Ids of contactable users the incremental profile selects (each once)."""
     t = _tables(spark, root)
-    changed = changed_users(t, "incremental", resolve_as_of(t.spark, as_of))
+    as_of = resolve_as_of(t.spark, as_of)
+    changed = changed_users(t, "incremental", as_of, O.recent_referrers(t, as_of=as_of))
     return changed.join(O.contactable_users(t), "user_id", "left_semi")
 
 

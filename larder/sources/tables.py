@@ -42,6 +42,6 @@ class Tables:
         return other
 
     @cached_property
-    def frequent_users(self) -> DataFrame:
+    def frequent_users(self) -> dict:
         """Accounts with so many orders that joins by user have to split them."""
         return frequent_values(self.read("cash_order", "user_id"), "user_id")

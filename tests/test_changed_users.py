@@ -35,10 +35,10 @@ def test_changed_profile_equals_filtered_full_profile(spark, request, mode, data
     assert got and sorted(map(repr, got)) == sorted(map(repr, filtered_profile(spark, root, mode)))
 
 
-def test_profile_reads_only_carts_of_changed_users(spark, sf001):
+def test_profile_reads_only_carts_of_changed_users(spark, sf001, tmp_path):
     t = Tables(spark, sf001)
-    changed = exports.changed_users(t, "incremental", SAMPLE_AS_OF)
-    part = exports.tables_of_users(t, changed)
+    changed = exports.changed_users(t, "incremental", SAMPLE_AS_OF, orders.recent_referrers(t))
+    part = exports.tables_of_users(t, changed, str(tmp_path))
     owners = part.read("cart").join(part.read("cash_order").select(F.col("id").alias("cash_order_id"), "user_id"), "cash_order_id")
     ids = {r.user_id for r in changed.collect()}
     assert {r.user_id for r in owners.select("user_id").distinct().collect()} <= ids
@@ -50,7 +50,7 @@ def test_frequent_user_is_dealt_to_several_tasks(spark):
     rows = spark.range(10_000).select("id", F.when(F.col("id") < 6000, 7).when(F.col("id") < 9990, F.col("id")).alias("user"))
     users = spark.createDataFrame([(7, "a"), (7, "b"), (6001, "c"), (None, "d")], "user bigint, name string")
     frequent = frequent_values(rows, "user", share=0.01, least=10)
-    assert [tuple(r) for r in frequent.collect()] == [(7, 61)]
+    assert frequent == {7: 60}
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     try:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -62,3 +62,12 @@ def test_frequent_user_is_dealt_to_several_tasks(spark):
     assert len({r.task for r in got if r.user == 7}) == 4
     plain = rows.join(users, "user", "left").collect()
     assert sorted(repr((r.id, r.user, r.name)) for r in got) == sorted(repr((r.id, r.user, r.name)) for r in plain)
+
+
+def test_metrics_with_a_split_account_stay_the_same(spark, sf001):
+    """The corporate account of the sample, split into many parts, against plain joins."""
+    plain, split = Tables(spark, sf001), Tables(spark, sf001)
+    split.frequent_users = frequent_values(split.read("cash_order"), "user_id", least=50)
+    assert not plain.frequent_users and max(split.frequent_users.values()) > 5
+    for metric in (orders.cart_facts, orders.last_order_per_user, orders.days_without_order):
+        assert sorted(map(repr, metric(split).collect())) == sorted(map(repr, metric(plain).collect()))
