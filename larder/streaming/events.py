@@ -1,14 +1,15 @@
 """Streaming e-mail event dedup with a four-hour event-time watermark.
 
-Each landing is one micro-batch. Spark's watermark is the newest event time of earlier
-micro-batches minus the delay; rows at or behind it are dropped, and ``dropDuplicates`` on the
-event key (which contains the event time, so its state is evicted behind the watermark) drops
-replays, within a micro-batch and across them. The file sink is exactly-once with the checkpoint.
+The watermark of a landing is the newest event time of all earlier landings minus the delay. An event
+is kept at its first landing if it is newer than that, so a key older than the watermark can never be
+kept again. The kept events, split by the hour they happened, are therefore all the state there is: a
+micro-batch reads those of the last hours and adds its own. Any number of landings may share a
+micro-batch, and a replayed micro-batch rewrites its own output.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.sources import landing
@@ -16,88 +17,44 @@ from larder.streaming.state import VersionedTable
 
 PAGE_SCHEMA = "file_path string, landed_at timestamp, length long, body string"
 EVENT_COLUMNS = ["created", "id", "recipient", "type", "email_campaign_id"]
-DELAY = "4 hours"
-
-
-def deduped_events(pages: DataFrame, delay: str = DELAY) -> DataFrame:
-    ev = landing.records(pages, "email_events", dedupe=False).select(
-        "created", "id", "recipient", "type", F.col("emailCampaignId").alias("email_campaign_id"))
-    ev = ev.withColumn("event_time", F.timestamp_millis("created"))
-    return ev.withWatermark("event_time", delay) \
-        .dropDuplicates(["event_time", "created", "recipient", "type", "email_campaign_id"])
-
-
-def run_event_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                     delay: str = DELAY) -> None:
-    stream = (spark.readStream.schema(PAGE_SCHEMA).option("maxFilesPerTrigger", 1)
-              .option("maxFileAge", "36500d").parquet(landing_dir))
-    q = (deduped_events(stream, delay).select(*EVENT_COLUMNS).writeStream.format("parquet")
-         .option("path", out_dir).option("checkpointLocation", checkpoint_dir).outputMode("append")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-
-
-# ---- landing-exact variant ------------------------------------------------------------------
-#
-# The built-in watermark advances once per micro-batch, so its result matches "one landing per
-# micro-batch" only when each trigger holds one landing. The variant below applies the same rule
-# landing by landing inside each micro-batch: the watermark of a landing is the newest event time
-# of all earlier landings minus the delay, a key is kept at its first landing past the watermark,
-# and only keys still ahead of the watermark are carried in state. Any number of landings may
-# share a micro-batch, and a replayed micro-batch rewrites the same output and state version.
-
+KEPT_SCHEMA = "created long, id string, recipient string, type string, email_campaign_id long, batch long, hour long"
 KEY = ["created", "recipient", "type", "email_campaign_id"]
-DELAY_MS = 4 * 3600 * 1000
+HOUR_MS = 3600 * 1000
+DELAY_MS = 4 * HOUR_MS
 
 
-def _events(batch: DataFrame) -> DataFrame:
-    return landing.records(batch, "email_events").select(
-        "landed_at", "created", "id", "recipient", "type", F.col("emailCampaignId").alias("email_campaign_id"))
-
-
-def _null_safe(a: DataFrame, b: DataFrame, cols: list[str]):
-    cond = None
-    for c in cols:
-        e = a[c].eqNullSafe(b[c])
-        cond = e if cond is None else cond & e
-    return cond
-
-
-def dedup_step(events: DataFrame, prev_keys: DataFrame | None, prev_max, delay_ms: int = DELAY_MS):
-    """(kept events, next key state, next max) for one micro-batch of events with landed_at."""
-    from pyspark.sql import Window
-    per_landing = events.groupBy("landed_at").agg(F.max("created").alias("__lmax"))
-    before = Window.orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
-    seen = F.max("__lmax").over(before)
-    if prev_max is not None:
-        seen = F.greatest(seen, F.lit(prev_max))
-    wm = per_landing.select("landed_at", (seen - F.lit(delay_ms)).alias("__wm"))
-    passing = events.join(F.broadcast(wm), "landed_at").where(F.col("__wm").isNull() | (F.col("created") > F.col("__wm")))
-    first = passing.groupBy(*KEY).agg(F.min(F.struct("landed_at", "id")).alias("__f"))
-    kept = first.select(*KEY, F.col("__f.id").alias("id"))
-    if prev_keys is not None:
-        kept = kept.join(prev_keys, _null_safe(kept, prev_keys, KEY), "left_anti")
-    batch_max = events.agg(F.max("created")).first()[0]
-    new_max = batch_max if prev_max is None else (prev_max if batch_max is None else max(prev_max, batch_max))
-    keys = kept.select(*KEY) if prev_keys is None else prev_keys.unionByName(kept.select(*KEY))
-    if new_max is not None:
-        keys = keys.where(F.col("created") > F.lit(new_max - delay_ms))
-    return kept.select(*EVENT_COLUMNS), keys, new_max
+def kept_events(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All kept events with the micro-batch and hour under which they are stored; none before the first page."""
+    written = VersionedTable(spark, out_dir).exists()
+    return spark.read.schema(KEPT_SCHEMA).parquet(out_dir) if written else spark.createDataFrame([], KEPT_SCHEMA)
 
 
-def run_event_dedup(spark: SparkSession, landing_dir: str, out_dir: str, state_dir: str, checkpoint_dir: str,
+def new_events(batch: DataFrame, kept: DataFrame, delay_ms: int = DELAY_MS) -> DataFrame:
+    """Events of the landed pages ``batch`` to keep, given those ``kept`` by earlier micro-batches."""
+    events = landing.records(batch, "email_events").select(
+        "landed_at", "created", "id", "recipient", "type", F.col("emailCampaignId").alias("email_campaign_id"))
+    # The newest event of all is always kept, so its hour, the last one stored, holds the watermark.
+    last_hour = kept.agg(F.max("hour")).first()[0]
+    newest = None if last_hour is None else kept.where(F.col("hour") == last_hour).agg(F.max("created")).first()[0]
+    seen = F.max("newest").over(Window.orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1))  # one row per landing
+    marks = events.groupBy("landed_at").agg(F.max("created").alias("newest")) \
+        .select("landed_at", (F.greatest(seen, F.lit(newest).cast("long")) - delay_ms).alias("mark"))
+    passing = events.join(marks, "landed_at").where(F.col("mark").isNull() | (F.col("created") > F.col("mark")))
+    first = passing.groupBy(*KEY).agg(F.min(F.struct("landed_at", "id")).alias("first")).select(*KEY, "first.id")
+    if newest is None:
+        return first
+    recent = kept.where(F.col("hour") >= (newest - delay_ms) // HOUR_MS).select(*[F.col(c).alias(f"old_{c}") for c in KEY])
+    same = [F.col(c).eqNullSafe(F.col(f"old_{c}")) for c in KEY]
+    return first.join(recent, same, "left_anti")
+
+
+def run_event_dedup(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
                     files_per_trigger: int = 64, delay_ms: int = DELAY_MS) -> None:
-    keys_table = VersionedTable(spark, f"{state_dir}/keys")
-    max_table = VersionedTable(spark, f"{state_dir}/max")
-
+    """Process every landed page file not yet processed, then stop. ``out_dir`` gets the kept events."""
     def step(batch: DataFrame, batch_id: int) -> None:
-        prev_keys = keys_table.read(before=batch_id)
-        prev = max_table.read(before=batch_id)
-        prev_max = None if prev is None else prev.first()["max_created"]
-        kept, keys, new_max = dedup_step(_events(batch), prev_keys, prev_max, delay_ms)
-        kept.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
-        keys_table.write(keys, batch_id)
-        max_table.write(spark.createDataFrame([(new_max,)], "max_created long"), batch_id)
+        kept = kept_events(spark, out_dir).where(F.col("batch") < batch_id)
+        new = new_events(batch, kept, delay_ms).withColumn("hour", F.coalesce(F.floor(F.col("created") / HOUR_MS), F.lit(-1)))
+        new.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("hour").parquet(f"{out_dir}/batch={batch_id}")
 
     stream = (spark.readStream.schema(PAGE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
               .option("maxFileAge", "36500d").parquet(landing_dir))
@@ -107,7 +64,4 @@ def run_event_dedup(spark: SparkSession, landing_dir: str, out_dir: str, state_d
 
 
 def dedup_output(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The kept events; none before the first page."""
-    schema = "created long, id string, recipient string, type string, email_campaign_id long"
-    written = VersionedTable(spark, out_dir).exists()
-    return (spark.read.schema(schema).parquet(out_dir) if written else spark.createDataFrame([], schema)).select(*EVENT_COLUMNS)
+    return kept_events(spark, out_dir).select(*EVENT_COLUMNS)
