@@ -26,9 +26,11 @@ au aux avec ce cette dans de des du elle en est et il ils je la le les mais ne n
 al como con del el ella entre era esta este fue ha las lo los más me no para pero por se ser sin sobre su sus también una uno y ya
 """.split())
 
+#: A quote only opens a value right after an equals sign. What is never closed reaches to the end of the
+#: page, as in browsers, so no part of a page is read twice.
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|title|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-z][a-z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>""", re.S | re.I)
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|title|iframe|object)\b[^>]*+(?:>|\Z).*?(?:</\1\s*>|\Z)"
+    r"""|<(/?)([a-z][a-z0-9:-]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)""", re.S | re.I)
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 OUTSIDE = frozenset("nav footer aside form menu button select dialog".split())
@@ -36,6 +38,9 @@ MAIN = frozenset("article main".split())
 #: Words of class and id attributes that mark parts around the article.
 ASIDE = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|cookies?|consent|disqus|footer|menu|nav\w*|newsletter|notice|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?![a-z])""", re.I)
 
+#: Class and id names of reader comments, which are never article text, however long they are.
+COMMENTS = re.compile(r"""\b(?:class|id)\s*=\s*["']?(?:[^"'>]*?\s)?(?!(?:no|has|with|without|hide)[-_])(?:[a-z0-9]+[-_])*(?:comments?|disqus)(?:[-_](?:area|body|box|container|content|item|list|section|text|thread|wrap\w*|\d+))?(?=["'\s/>]|$)""", re.I)
+
 LONG = 120  # characters from which a block is judged by its stop words
 LINKED = 0.33  # share of linked characters from which a block is a list of links
 STOPPED = 0.1  # share of stop words from which a long block is prose
@@ -83,7 +88,7 @@ def blocks(page: str) -> list[Block]:
             continue
         name = tag[3].lower()
         if name == "a":
-            in_link = not tag[2]
+            in_link = not tag[2] and "href" in tag[4].lower()
         if name == "br":
             text.append(" ")
             breaks += 1
@@ -107,7 +112,7 @@ def blocks(page: str) -> list[Block]:
                 around[part] = words
             elif name not in ("html", "body") and ASIDE.search(tag[4]):
                 words += (tag.start(),)
-            outside = outside or name in OUTSIDE or name in ("header", "figcaption") and not part
+            outside = outside or name in OUTSIDE or name not in ("html", "body") and COMMENTS.search(tag[4]) is not None or name in ("header", "figcaption") and not part
             stack.append((name, outside, part, words))
     if at < len(page):
         add(page[at:])
