@@ -22,11 +22,6 @@ def zero_pad(n, width: int) -> Column:
     return F.substring(s, -width, width)
 
 
-def postcode_int(value) -> Column:
-    """The postcode read as an integer (surrounding spaces ignored); null when it is not one."""
-    return _try_int(_c(value))
-
-
 def _try_int(c: Column) -> Column:
     t = F.trim(c)
     # Plain optional sign and digits only; anything else (decimals, dashes, letters) is not an integer.

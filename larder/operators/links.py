@@ -15,14 +15,5 @@ def cart_coupons(cart: DataFrame) -> DataFrame:
     return cart.select(F.col("id").alias("cart_id"), F.explode("coupon_ids").alias("coupon_id"))
 
 
-def audit_emails(cart: DataFrame) -> DataFrame:
-    return cart.select(F.col("id").alias("cart_id"), F.explode("problem_types").alias("problem_type"))
-
-
-def product_incidents(cart_product: DataFrame) -> DataFrame:
-    return cart_product.select(F.col("id").alias("cart_product_id"), "cart_id",
-                               F.explode("incident_ids").alias("incident_id"))
-
-
 def reassignments(cart: DataFrame) -> DataFrame:
     return cart.select(F.col("id").alias("cart_id"), F.inline("reassignments"))

@@ -1,13 +1,8 @@
-"""Table maintenance policies as pure functions of (target, batch) -> next target state.
+"""Table maintenance policies over a whole history of runs at once.
 
-Keys use plain equality, so a null key part never matches, and batches are not de-duplicated:
-repeated batch keys absent from the target all enter. Persisting the returned state is the
-caller's job (write to a new location, append, or dynamic partition overwrite); see
-``larder.sources.sinks``.
-
-The ``replay_*`` functions apply a policy over a whole history of runs at once. A run is one
-landing time; instead of looping over runs on the driver, each expresses the final state of a
-sequence of runs as grouped aggregations and joins, which Spark partitions by key.
+A run is one landing time. Instead of looping over runs on the driver, each function expresses the
+final state of a sequence of runs as grouped aggregations and joins, which Spark partitions by key.
+Keys use plain equality, so a null key part never matches, and a run's repeated keys all enter.
 """
 
 from __future__ import annotations
@@ -18,77 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def replace_all(target: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Truncate, then insert: the batch is the new table, an empty batch empties it."""
-    return batch
-
-
-def insert_absent(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows to append: batch rows whose key is absent from the target (null parts never match)."""
-    return batch.join(target.select(*keys), keys, "left_anti")
-
-
-def delete_matching(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
-    """Target rows whose key is not in the batch."""
-    return target.join(batch.select(*keys), keys, "left_anti")
-
-
-def upsert(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
-    """Delete matching keys, then insert the whole batch: the batch always wins."""
-    return delete_matching(target, batch, keys).unionByName(batch)
-
-
-def upsert_changed(target: DataFrame, batch: DataFrame, keys: list[str], version: str) -> DataFrame:
-    """Delete target rows whose version differs from a batch row of the same key (both non-null),
-    then insert batch rows whose key is absent from what remains. An older version also
-    replaces; an equal or null one keeps the stored row."""
-    b = batch.select(*[F.col(k).alias(f"__b_{k}") for k in keys], F.col(version).alias("__bv")).distinct()
-    cond = [target[k] == b[f"__b_{k}"] for k in keys] + [target[version] != b["__bv"]]
-    remaining = target.join(b, cond, "left_anti")
-    return remaining.unionByName(insert_absent(remaining, batch, keys))
-
-
-def change_log(target: DataFrame, batch: DataFrame, keys: list[str], version: str,
-               cols: list[str], id_col: str = "id") -> DataFrame:
-    """Old/new pairs for every (stored, batch) row pair with equal keys and differing non-null
-    versions. Must be computed from the target before ``upsert_changed`` replaces it."""
-    t = target.alias("t")
-    b = batch.alias("b")
-    cond = [F.col(f"t.{k}") == F.col(f"b.{k}") for k in keys] + [F.col(f"t.{version}") != F.col(f"b.{version}")]
-    sel = [F.col(f"t.{id_col}").alias(id_col)]
-    for c in cols:
-        sel += [F.col(f"t.{c}").alias(f"{c}_old"), F.col(f"b.{c}").alias(f"{c}_new")]
-    return t.join(b, cond, "inner").select(*sel)
-
-
 def latest_month_rows(batch: DataFrame, date_col: str) -> DataFrame:
     """Batch rows in the calendar month of the batch's newest date."""
     newest = batch.agg(F.trunc(F.max(date_col), "month").alias("__m"))
     return batch.join(F.broadcast(newest), F.trunc(F.col(date_col), "month") == F.col("__m"), "inner").drop("__m")
 
 
-def refresh_latest_month(target: DataFrame, batch: DataFrame, date_col: str) -> DataFrame:
-    """Replace exactly the dates the batch has in its newest month. Earlier batch rows are
-    dropped, stored dates absent from the batch survive, an empty batch changes nothing."""
-    fresh = latest_month_rows(batch, date_col)
-    dates = fresh.select(date_col).distinct()
-    return target.join(dates, [date_col], "left_anti").unionByName(fresh)
-
-
-def update_where(df: DataFrame, cond: Column, col: str, value) -> DataFrame:
-    """Set ``col`` to ``value`` on rows where ``cond`` is true (null counts as false)."""
-    return df.withColumn(col, F.when(F.coalesce(cond, F.lit(False)), F.lit(value)).otherwise(F.col(col)))
-
-
-def daily_snapshot(snapshot: DataFrame, table: DataFrame, cond: Column, snap_date, id_col: str = "id",
-                   date_col: str = "active_date") -> DataFrame:
-    """Rows to append: (date, id) for table rows meeting ``cond`` not yet in the snapshot."""
-    new = table.where(cond).select(F.lit(snap_date).cast("date").alias(date_col), F.col(id_col)).distinct()
-    return new.join(snapshot, [new[date_col] == snapshot[date_col], new[id_col] == snapshot[id_col]], "left_anti")
-
-
-# ---- replays over many runs ---------------------------------------------------------------
-
 def _null_key(keys: list[str]) -> Column:
     return reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
 

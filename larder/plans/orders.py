@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.text import normalize_postcode, picture_url
 from larder.functions.time import epoch_date, hour_floor, midnight, to_epoch
-from larder.operators.links import audit_emails, cart_coupons, product_incidents, reassignments
+from larder.operators.links import cart_coupons, reassignments
 from larder.operators.ranking import desc_nulls_first_key
 from larder.operators.sizing import fixed
 from larder.operators.skew import split_join

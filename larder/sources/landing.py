@@ -28,13 +28,6 @@ def pages(api_page: DataFrame, dedupe: bool = True) -> DataFrame:
     return pg.withColumn("feed", feed_of(F.col("file_path")))
 
 
-def _list_field(feed: Column) -> Column:
-    expr = None
-    for name, (field, _) in FEEDS.items():
-        expr = (F.when(feed == name, F.lit(field)) if expr is None else expr.when(feed == name, F.lit(field)))
-    return expr
-
-
 def with_reason(pg: DataFrame) -> DataFrame:
     """Add ``reason``: null for a readable page, else unknown_feed, empty, invalid_json or missing_list."""
     v = F.try_parse_json(F.col("body"))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from larder.functions.text import normalize_postcode
 from larder.functions.time import day_epoch_ms
-from larder.operators import merge as M
 from larder.plans import applicants, email, exports, helpdesk, landing_files, orders, reports
 from minidb import make_db
 
@@ -24,42 +23,6 @@ def rows(df, *cols):
     return sorted(tuple(r[c] for c in cols) for r in df.collect())
 
 
-def test_insert_absent_keeps_batch_repeats_and_null_keys(spark):
-    t = spark.createDataFrame([(1, "a"), (None, "n")], "k long, v string")
-    b = spark.createDataFrame([(1, "b"), (2, "c"), (2, "d"), (None, "n")], "k long, v string")
-    out = t.unionByName(M.insert_absent(t, b, ["k"]))
-    assert sorted(out.collect(), key=str) == sorted([(1, "a"), (2, "c"), (2, "d"), (None, "n"), (None, "n")], key=str)
-
-
-def test_upsert_batch_wins(spark):
-    t = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
-    b = spark.createDataFrame([(2, "x"), (3, "y")], "k long, v string")
-    assert sorted(M.upsert(t, b, ["k"]).collect()) == [(1, "a"), (2, "x"), (3, "y")]
-
-
-def test_upsert_changed_and_change_log(spark):
-    sch = "id long, score int, version long"
-    t = spark.createDataFrame([(1, 5, 10), (2, 5, 10), (3, 5, 10), (4, 5, None)], sch)
-    b = spark.createDataFrame([(1, 1, 11), (2, 1, 10), (3, 1, 9), (4, 1, 10), (5, 1, 10)], sch)
-    log = M.change_log(t, b, ["id"], "version", ["score"])
-    assert sorted(log.collect()) == [(1, 5, 1), (3, 5, 1)]
-    out = M.upsert_changed(t, b, ["id"], "version")
-    assert sorted(out.collect(), key=str) == sorted([(1, 1, 11), (2, 5, 10), (3, 1, 9), (4, 5, None), (5, 1, 10)], key=str)
-    # Idempotent for unique keys: applying the same batch again changes nothing.
-    assert sorted(M.upsert_changed(out, b, ["id"], "version").collect(), key=str) == sorted(out.collect(), key=str)
-
-
-def test_refresh_latest_month_replaces_only_batch_dates(spark):
-    from datetime import date
-    sch = "d date, v string"
-    t = spark.createDataFrame([(date(2021, 2, 28), "old"), (date(2021, 3, 1), "old"), (date(2021, 3, 2), "old")], sch)
-    b = spark.createDataFrame([(date(2021, 2, 28), "new"), (date(2021, 3, 2), "new"), (date(2021, 3, 3), "new")], sch)
-    out = M.refresh_latest_month(t, b, "d")
-    assert sorted(out.collect()) == [(date(2021, 2, 28), "old"), (date(2021, 3, 1), "old"),
-                                     (date(2021, 3, 2), "new"), (date(2021, 3, 3), "new")]
-    assert sorted(M.refresh_latest_month(t, b.limit(0), "d").collect()) == sorted(t.collect())
-
-
 def test_normalize_postcode_cases(spark):
     cases = [("8001", "Spain", "08001"), ("28001", "España", "28001"), ("999", "Spain", None), ("0999", "Spain", None),
              ("28A01", "Spain", None), ("", "Spain", None), ("123456", "Spain", None), ("1234-567", "Spain", None),
