@@ -30,7 +30,10 @@ def greedy_cuts(sizes: Sequence[int], capacity: int) -> list[int]:
 
 
 def minimax_cuts(sizes: Sequence[int], shards: int) -> list[int]:
-    """Cuts of the contiguous partition into at most ``shards`` whose largest part is smallest."""
+    """Cuts of the contiguous partition into at most ``shards`` whose largest part is smallest.
+
+    One size above an equal share would let all other parts grow as large as itself. It gets a part of
+    its own then, and what lies before and after it is cut again for the shards that are left."""
     low, high = max(sizes, default=0), sum(sizes)
     while low < high:
         middle = (low + high) // 2
@@ -38,6 +41,15 @@ def minimax_cuts(sizes: Sequence[int], shards: int) -> list[int]:
             high = middle
         else:
             low = middle + 1
+    rest = sum(sizes) - low
+    if low == max(sizes, default=0) and low * (shards - 1) > rest > 0:
+        at = list(sizes).index(low)
+        before, after = sizes[:at], sizes[at + 1:]
+        if shards > bool(before) + bool(after):
+            left = min(max(round((shards - 1) * sum(before) / rest), bool(before)), shards - 1 - bool(after))
+            cuts = [*minimax_cuts(before, left), *[at] * bool(before), *[at + 1] * bool(after), *(at + 1 + c for c in minimax_cuts(after, shards - 1 - left))]
+            if max(sum(sizes[a:b]) for a, b in zip([0, *cuts], [*cuts, len(sizes)])) == low:
+                return cuts
     return greedy_cuts(sizes, low)
 
 
