@@ -30,6 +30,7 @@ COMPARISON = 8  # cost of the comparisons that one part brings, in listed subset
 #: the parts, so each listed part is equal with a probability of 0.33, and all differ once in 10**8 pairs.
 LISTED = 48
 COLUMNS = 4096  # shingles that are compared in one product of matrices
+SIDE = 1024  # sets on each side of such a product
 BLOCK = 1 << 19  # shingles of one side that a task compares at once
 SHINGLE_POWERS = Powers(0xA0761D6478BD642F)
 
@@ -112,32 +113,56 @@ def signed(keys: np.ndarray) -> np.ndarray:
     return np.asarray(keys, U64).view(np.int64)
 
 
-def linked(sets: list[np.ndarray], sizes: Threshold) -> np.ndarray:
-    """Which of the sets are similar to which."""
+def similar_sets(sets: list[np.ndarray], sizes: Threshold) -> np.ndarray:
+    """For each set the first one to which links between similar sets lead.
+
+    ``SIDE`` sets are compared with as many others at a time, so memory does not grow with the square of
+    their number. Where all of these are connected already, nothing is left to find."""
     lengths = np.array([len(s) for s in sets])
     _, kinds, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     often = counts[kinds] > 1
     columns, rows = (np.cumsum(counts > 1) - 1)[kinds[often]], np.repeat(np.arange(len(sets)), lengths)[often]
-    order = np.argsort(columns, kind="stable")
-    columns, rows = columns[order], rows[order]
-    common = np.zeros((len(sets), len(sets)), np.float32)
-    for first in range(0, int(columns[-1]) + 1 if len(columns) else 0, COLUMNS):
-        i, j = np.searchsorted(columns, [first, first + COLUMNS])
-        table = np.zeros((len(sets), min(COLUMNS, int(columns[-1]) + 1 - first)), np.float32)
-        table[rows[i:j], columns[i:j] - first] = 1
-        common += table @ table.T
-    return sizes.similar(common.astype(np.int64), lengths[:, None], lengths)
-
-
-def spanning(links: np.ndarray) -> np.ndarray:
-    """For each set the first one that it is connected to."""
-    labels = np.arange(len(links))
+    labels, places = np.arange(len(sets)), np.full(int(columns.max(initial=-1)) + 1, -1)
+    for i in range(0, len(sets), SIDE):
+        first, last = np.searchsorted(rows, [i, i + SIDE])
+        own = np.unique(columns[first:last])
+        places[own] = np.arange(len(own))
+        for j in range(i, len(sets), SIDE):
+            a, b = slice(i, i + SIDE), slice(j, j + SIDE)
+            if (labels[a] == labels[i]).all() and (labels[b] == labels[i]).all():
+                continue
+            c, d = np.searchsorted(rows, [j, j + SIDE])
+            common = products(rows[first:last] - i, places[columns[first:last]], rows[c:d] - j, places[columns[c:d]], len(labels[a]), len(labels[b]), len(own))
+            labels = connected(labels, sizes.similar(common, lengths[a, None], lengths[b]), a, b)
+        places[own] = -1
+    return labels
+
+
+def products(rows_a: np.ndarray, columns_a: np.ndarray, rows_b: np.ndarray, columns_b: np.ndarray, n_a: int, n_b: int, width: int) -> np.ndarray:
+    """How many columns each row of one side shares with each row of the other."""
+    common = np.zeros((n_a, n_b), np.float32)
+    for first in range(0, width, COLUMNS):
+        sides = []
+        for rows, columns, n in ((rows_a, columns_a, n_a), (rows_b, columns_b, n_b)):
+            here = (columns >= first) & (columns < first + COLUMNS)
+            table = np.zeros((n, min(COLUMNS, width - first)), np.float32)
+            table[rows[here], columns[here] - first] = 1
+            sides.append(table)
+        common += sides[0] @ sides[1].T
+    return common.astype(np.int64)
+
+
+def connected(labels: np.ndarray, links: np.ndarray, a: slice, b: slice) -> np.ndarray:
+    """``labels`` after the ``links`` between the sets ``a`` and ``b``; a label is the first set of its group."""
     while True:
-        new = np.minimum(labels, np.where(links, labels, len(links)).min(axis=1))
-        new = new[new]
-        if (new == labels).all():
+        to = np.arange(len(labels))
+        np.minimum.at(to, labels[a], np.where(links, labels[b], len(labels)).min(axis=1))
+        np.minimum.at(to, labels[b], np.where(links, labels[a, None], len(labels)).min(axis=0))
+        while (to[to] != to).any():
+            to = to[to]
+        if (to[labels] == labels).all():
             return labels
-        labels = new
+        labels = to[labels]
 
 
 def near_duplicate_groups(docs: DataFrame, n: int, top: int, bottom: int) -> DataFrame:
@@ -191,7 +216,7 @@ def near_duplicate_groups(docs: DataFrame, n: int, top: int, bottom: int) -> Dat
         sets = Shingles(group["text"].combine_chunks() if isinstance(group["text"], pa.ChunkedArray) else group["text"], n)
         values = [sets.values[a:b] for a, b in zip(sets.bounds[:-1], sets.bounds[1:])]
         names = group["class"].to_numpy()
-        to = names[spanning(linked(values, sizes))]
+        to = names[similar_sets(values, sizes)]
         return pa.table({"src": names[names != to], "dst": to[names != to]})
 
     heavy = members.groupBy("list", "i", "j").applyInArrow(compare, "src bigint, dst bigint")
