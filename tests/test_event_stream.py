@@ -4,7 +4,7 @@ import json
 import random
 from datetime import datetime, timedelta
 
-from larder.streaming.events import DELAY_MS, dedup_output, run_event_dedup
+from larder.streaming.events import DELAY_MS, PAGE_SCHEMA, dedup_output, run_event_dedup
 
 
 def plain(landings):
@@ -34,3 +34,14 @@ def test_stream_equals_the_rule_for_any_batches(spark, tmp_path):
                 run_event_dedup(spark, f"{base}/landing", f"{base}/events", f"{base}/checkpoint")
         got = sorted((tuple(x) for x in dedup_output(spark, f"{base}/events").collect()), key=repr)
         assert got == plain(landings)
+
+
+def test_events_of_a_day_share_a_file(spark, tmp_path):
+    """Made-up events of every hour of two days, in one landed page."""
+    events = [{"created": 1706659200000 + h * 3600000, "id": str(h), "recipient": "a@example.invalid", "type": "OPEN", "emailCampaignId": 1} for h in range(48)]
+    body = json.dumps({"events": events})
+    page = [("landing/email_events/1.json", datetime(2024, 2, 2), len(body), body)]
+    spark.createDataFrame(page, PAGE_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "landing"))
+    run_event_dedup(spark, str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    assert dedup_output(spark, str(tmp_path / "out")).count() == 48
+    assert len(list((tmp_path / "out").rglob("*.parquet"))) == 2
