@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.time import epoch_date
 from larder.operators.links import cart_coupons
-from larder.operators.sizing import fixed
+from larder.operators.sizing import dealt, fixed
 from larder.plans import orders as O
 from larder.plans.reports import load_ad_costs
 from larder.sources.tables import Tables
@@ -65,7 +65,8 @@ def top_products_per_shop(spark, root: str, n: int = TOP_PRODUCTS) -> DataFrame:
     t = Tables(spark, root)
     carts = t.read("cart", "id", "status", "shop_id").where((F.col("status") == "delivered") & F.col("shop_id").isNotNull()) \
         .select(F.col("id").alias("__c"), "shop_id")
-    items = t.read("cart_product", "cart_id", "product_shop_id", "quantity")
+    items = t.read("cart_product", "cart_id", "product_shop_id", "quantity").where("cart_id is not null")
+    items = dealt(items, items.count(), "cart_id")
     j = items.join(carts, items["cart_id"] == carts["__c"])
     per = j.groupBy("shop_id", "product_shop_id").agg(
         F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("units"), F.count_distinct("cart_id").alias("carts"))
