@@ -17,7 +17,7 @@ from larder.functions.text import normalize_postcode, picture_url
 from larder.functions.time import epoch_date, hour_floor, midnight, to_epoch
 from larder.operators.links import cart_coupons, reassignments
 from larder.operators.ranking import desc_nulls_first_key
-from larder.operators.sizing import fixed
+from larder.operators.sizing import dealt, fixed
 from larder.operators.skew import split_join
 from larder.session import resolve_as_of
 from larder.sources.tables import Tables
@@ -310,10 +310,12 @@ def abandoned_cart_items(spark, root: str | None = None, *, as_of=None, picture_
     carts = t.read("cart", "id", "last_update").where(F.col("last_update") >= since).select(F.col("id").alias("__c"))
     # One very popular item skews this join; adaptive execution broadcasts the catalogue or splits it.
     listing = t.read("product_listing", "id", "name", "picture").where(F.col("picture").isNotNull()).toDF("__pl_id", "name", "__pic")
-    items = t.read("cart_product", "id", "cart_id", "product_shop_id", "total_price", "quantity", "date_changed")
-    items = (items.join(listing, items["product_shop_id"] == listing["__pl_id"], "inner")
-             .join(carts, items["cart_id"] == carts["__c"], "left_semi")
-             .withColumn("picture", picture_url(picture_base, F.col("__pic"))))
+    items = t.read("cart_product", "id", "cart_id", "product_shop_id", "total_price", "quantity", "date_changed") \
+        .where("cart_id is not null")
+    rows = items.count()
+    items = dealt(items, rows, "cart_id").join(carts, F.col("cart_id") == F.col("__c"), "left_semi")
+    items = dealt(items.join(listing, F.col("product_shop_id") == F.col("__pl_id")), rows, "cart_id") \
+        .withColumn("picture", picture_url(picture_base, F.col("__pic")))
     from pyspark.sql import Window
     w = Window.partitionBy("cart_id").orderBy(F.col("date_changed").desc_nulls_first(), F.col("id").desc())
     wc = Window.partitionBy("cart_id")
