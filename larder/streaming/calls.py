@@ -16,6 +16,7 @@ from larder.plans.calls import CALL_COLUMNS, LOOKBACK_DAYS
 from larder.plans.common import epoch_of_midnight_days_before
 from larder.sources import landing
 from larder.sources.schemas import CALL
+from larder.streaming.landed import landed_files
 from larder.streaming.partitions import PartitionedTable, bucket_of
 
 PAGE_SCHEMA = "file_path string, landed_at timestamp, length long, body string"
@@ -35,15 +36,14 @@ def merge_calls(state: DataFrame | None, kept: DataFrame) -> DataFrame:
 
 
 def run_call_stream(spark: SparkSession, landing_dir: str, state_dir: str, checkpoint_dir: str,
-                    files_per_trigger: int = 1, lookback_days: int = LOOKBACK_DAYS) -> None:
+                    files_per_trigger: int | None = None, lookback_days: int = LOOKBACK_DAYS) -> None:
     """Process every landed page file not yet processed (``availableNow``), then stop."""
     table = PartitionedTable(spark, state_dir)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         table.merge(kept_calls(batch, lookback_days), bucket_of("id"), merge_calls, batch_id)
 
-    stream = (spark.readStream.schema(PAGE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
-              .option("maxFileAge", "36500d").parquet(landing_dir))
+    stream = landed_files(spark, landing_dir, PAGE_SCHEMA, files_per_trigger)
     q = (stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
          .trigger(availableNow=True).start())
     q.awaitTermination()

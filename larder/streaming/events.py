@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.sources import landing
+from larder.streaming.landed import landed_files
 from larder.streaming.state import VersionedTable
 
 PAGE_SCHEMA = "file_path string, landed_at timestamp, length long, body string"
@@ -50,15 +51,14 @@ def new_events(batch: DataFrame, kept: DataFrame, delay_ms: int = DELAY_MS) -> D
 
 
 def run_event_dedup(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                    files_per_trigger: int = 64, delay_ms: int = DELAY_MS) -> None:
+                    files_per_trigger: int | None = None, delay_ms: int = DELAY_MS) -> None:
     """Process every landed page file not yet processed, then stop. ``out_dir`` gets the kept events."""
     def step(batch: DataFrame, batch_id: int) -> None:
         kept = kept_events(spark, out_dir).where(F.col("batch") < batch_id)
         new = new_events(batch, kept, delay_ms).withColumn("day", F.coalesce(F.floor(F.col("created") / DAY_MS), F.lit(-1)))
         new.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("day").parquet(f"{out_dir}/batch={batch_id}")
 
-    stream = (spark.readStream.schema(PAGE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
-              .option("maxFileAge", "36500d").parquet(landing_dir))
+    stream = landed_files(spark, landing_dir, PAGE_SCHEMA, files_per_trigger)
     q = (stream.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint_dir)
          .trigger(availableNow=True).start())
     q.awaitTermination()

@@ -48,11 +48,15 @@ class PartitionedTable(VersionedTable):
         """Write ``change(stored rows, rows)`` for the parts into which ``rows`` fall. ``part`` is a whole
         number, never null, made of a row's key. ``change`` must keep apart rows of different keys, and
         leave no part empty."""
-        touched = [r[0] for r in rows.select(part).distinct().collect()]
-        stored = self.read(before=version)
-        if stored is not None:
-            stored = stored.where(F.col("part").isin(touched)).drop("part")
-        self.write(change(stored, rows).withColumn("part", part), version, "part")
+        rows = rows.persist()  # they are read several times, and parsing pages takes longest
+        try:
+            touched = [r[0] for r in rows.select(part).distinct().collect()]
+            stored = self.read(before=version)
+            if stored is not None:
+                stored = stored.where(F.col("part").isin(touched)).drop("part")
+            self.write(change(stored, rows).withColumn("part", part), version, "part")
+        finally:
+            rows.unpersist()
 
     def newest(self, before: int | None = None) -> DataFrame | None:
         """Rows of the part with the greatest number; only its files are read."""
