@@ -308,13 +308,14 @@ def abandoned_cart_items(spark, root: str | None = None, *, as_of=None, picture_
     as_of = resolve_as_of(t.spark, as_of)
     since = to_epoch(midnight(as_of) - timedelta(days=10))
     carts = t.read("cart", "id", "last_update").where(F.col("last_update") >= since).select(F.col("id").alias("__c"))
-    # One very popular item skews this join; adaptive execution broadcasts the catalogue or splits it.
+    # One very popular item skews this join; adaptive execution broadcasts the catalogue or splits it. Carts and catalogue are
+    # hashed, as a merge join would sort the items, with tasks that grow with their number.
     listing = t.read("product_listing", "id", "name", "picture").where(F.col("picture").isNotNull()).toDF("__pl_id", "name", "__pic")
     items = t.read("cart_product", "id", "cart_id", "product_shop_id", "total_price", "quantity", "date_changed") \
         .where("cart_id is not null")
     rows = items.count()
-    items = dealt(items, rows, "cart_id").join(carts, F.col("cart_id") == F.col("__c"), "left_semi")
-    items = dealt(items.join(listing, F.col("product_shop_id") == F.col("__pl_id")), rows, "cart_id") \
+    items = items.join(carts.hint("shuffle_hash"), F.col("cart_id") == F.col("__c"), "left_semi")
+    items = dealt(items.join(listing.hint("shuffle_hash"), F.col("product_shop_id") == F.col("__pl_id")), rows, "cart_id") \
         .withColumn("picture", picture_url(picture_base, F.col("__pic")))
     from pyspark.sql import Window
     w = Window.partitionBy("cart_id").orderBy(F.col("date_changed").desc_nulls_first(), F.col("id").desc())

@@ -37,3 +37,9 @@ def test_results_do_not_depend_on_partition_count(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", saved)
     assert before == after
+
+
+def test_items_of_carts_are_not_sorted_to_be_joined(spark, sf001):
+    """Items are by far the largest side, and a merge join sorts them in as few tasks as there are cores."""
+    plan = orders.abandoned_cart_items(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("ShuffledHashJoin") == 2 and "SortMergeJoin" not in plan
