@@ -19,7 +19,7 @@ from larder.operators.links import cart_coupons, reassignments
 from larder.operators.ranking import desc_nulls_first_key
 from larder.operators.sizing import dealt, fixed
 from larder.operators.skew import split_join
-from larder.session import resolve_as_of
+from larder.session import resolve_as_of, shared_dir
 from larder.sources.tables import Tables
 
 # Problem types of audit e-mails that count as an incident (exact, case-sensitive).
@@ -301,13 +301,17 @@ def days_without(last_epoch, as_of) -> F.Column:
 
 # ---- abandoned carts -----------------------------------------------------------------------
 
-def abandoned_cart_items(spark, root: str | None = None, *, as_of=None, picture_base: str = PICTURE_BASE) -> DataFrame:
+def abandoned_cart_items(spark, root: str | None = None, *, as_of=None, picture_base: str = PICTURE_BASE,
+                         only: DataFrame | None = None) -> DataFrame:
     """For carts updated since midnight ten days before as_of: the eight most recently changed
-    pictured items spread into columns, and the count of all pictured items."""
+    pictured items spread into columns, and the count of all pictured items. ``only`` has the ids of
+    the carts to return, if not all are wanted."""
     t = _tables(spark, root)
     as_of = resolve_as_of(t.spark, as_of)
     since = to_epoch(midnight(as_of) - timedelta(days=10))
     carts = t.read("cart", "id", "last_update").where(F.col("last_update") >= since).select(F.col("id").alias("__c"))
+    if only is not None:
+        carts = carts.join(only.toDF("__only"), F.col("__c") == F.col("__only"), "left_semi")
     # One very popular item skews this join; adaptive execution broadcasts the catalogue or splits it. Carts and catalogue are
     # hashed, as a merge join would sort the items, with tasks that grow with their number.
     listing = t.read("product_listing", "id", "name", "picture").where(F.col("picture").isNotNull()).toDF("__pl_id", "name", "__pic")
@@ -333,15 +337,16 @@ def abandoned_cart_items(spark, root: str | None = None, *, as_of=None, picture_
     return numbered.groupBy("cart_id").agg(*aggs)
 
 
-def _latest_cart_rows(spark, root: str | None = None, *, as_of=None, items: DataFrame | None = None) -> DataFrame:
+def _latest_cart_rows(spark, root: str | None = None, *, as_of=None) -> DataFrame:
     """Per user, the rank-1 cart among carts with pictured items in the last ten days, by
-    last_update, item count and cart id (descending, nulls first), with all its columns.
+    last_update, item count and cart id (descending, nulls first), without the items themselves:
+    their names and pictures would fill the memory of the tasks that sort carts by user.
 
     The key ends in the cart id and a cart belongs to one user, so rank 1 is one cart: a grouped
     max of (key, row) picks it in one aggregation, combined map-side for users with many carts.
     """
     t = _tables(spark, root)
-    items = abandoned_cart_items(t, as_of=as_of) if items is None else items
+    items = abandoned_cart_items(t, as_of=as_of).select("cart_id", "total_products")
     carts = carts_with_orders(t, cart_cols=["id", "cash_order_id", "status", "last_update", "date_started"],
                               require_user=True, non_deleted=False).select("id", "user_id", "status", "last_update",
                                                                            "date_started")
@@ -368,7 +373,10 @@ def abandoned_carts(spark, root: str | None = None, *, as_of=None, since_hours:
     if since_hours is not None:
         cutoff = max(cutoff, to_epoch(hour_floor(as_of - timedelta(hours=since_hours))))
     # The hour floor of last_update reaches an hour-aligned cutoff exactly when last_update does.
-    rows = latest.where((F.col("status") == "started") & (F.col("last_update") >= cutoff))
+    shared_dir(t.spark)
+    rows = latest.where((F.col("status") == "started") & (F.col("last_update") >= cutoff)).checkpoint()
+    items = abandoned_cart_items(t, as_of=as_of, only=rows.select("cart_id")).drop("total_products")
+    rows = rows.join(items, "cart_id")
     users = t.read("app_user", "id", "email").toDF("__u", "email")
     rows = rows.join(users, rows["user_id"] == users["__u"], "left")
     cols = [F.timestamp_seconds("last_update").alias("last_update"),

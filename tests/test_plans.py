@@ -39,6 +39,12 @@ def test_results_do_not_depend_on_partition_count(spark, sf001):
     assert before == after
 
 
+def test_carts_are_ranked_without_the_texts_of_their_items(spark, sf001):
+    """Tasks that sort carts by user would have to hold the names and pictures of eight items per cart."""
+    plan = orders.latest_cart_per_user(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "AS total_products" in plan and "name_1" not in plan and "picture_1" not in plan
+
+
 def test_items_of_carts_are_not_sorted_to_be_joined(spark, sf001):
     """Items are by far the largest side, and a merge join sorts them in as few tasks as there are cores."""
     plan = orders.abandoned_cart_items(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
