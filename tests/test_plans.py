@@ -1,6 +1,9 @@
 """Plan checks: jobs stay in the JVM, never form a Cartesian product, and push filters to scans."""
 
+from datetime import datetime, timezone
+
 import pytest
+from pyspark.sql import functions as F
 
 from larder.plans import analytics, calls, email, exports, helpdesk, orders, reports, surveys
 
@@ -49,3 +52,9 @@ def test_items_of_carts_are_not_sorted_to_be_joined(spark, sf001):
     """Items are by far the largest side, and a merge join sorts them in as few tasks as there are cores."""
     plan = orders.abandoned_cart_items(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
     assert plan.count("ShuffledHashJoin") == 2 and "SortMergeJoin" not in plan
+
+
+def test_incremental_abandoned_carts_are_the_latest_of_all(spark, sf001):
+    since = datetime(2024, 1, 30, 12, tzinfo=timezone.utc).timestamp()
+    every = exports.export_abandoned(spark, sf001).where(F.unix_seconds("last_update") >= int(since)).collect()
+    assert every and sorted(exports.export_abandoned(spark, sf001, mode="incremental").collect(), key=lambda r: r.user_id) == sorted(every, key=lambda r: r.user_id)
