@@ -14,6 +14,8 @@ from larder.sources.tables import Tables
 
 TOP_PRODUCTS = 10
 QUANTILE_ACCURACY = 10000
+#: Pairs of items that a task counts or ranks.
+PAIRS_PER_TASK = 2_000_000
 
 
 def _delivered_kept(t: Tables, cols: list[str]) -> DataFrame:
@@ -135,18 +137,23 @@ def delivery_time_quantiles(spark, root: str, accuracy: int = QUANTILE_ACCURACY)
     return g.select("city", "n", F.col("__q")[0].alias("p50"), F.col("__q")[1].alias("p90"), F.col("__q")[2].alias("p99"))
 
 
-def product_companions(spark, root: str, keep: int = 10) -> DataFrame:
-    """For each catalogue item the ``keep`` items that most often are in the same delivered cart."""
+def product_companions(spark, root: str, keep: int = 10, per_task: int = PAIRS_PER_TASK) -> DataFrame:
+    """For each catalogue item the ``keep`` items that most often are in the same delivered cart.
+
+    There are far more pairs than items, so pairs are counted and ranked by as many tasks as their number asks for,
+    each with about ``per_task`` of them."""
     t = Tables(spark, root)
     delivered = t.read("cart", "id", "status").where("status = 'delivered'").select(F.col("id").alias("cart_id"))
-    items = t.read("cart_product", "cart_id", "product_shop_id").where("product_shop_id is not null") \
-        .join(delivered, "cart_id", "left_semi").distinct()
-    pairs = items.toDF("cart_id", "a").join(items.toDF("cart_id", "b"), "cart_id").where("a < b") \
-        .groupBy("a", "b").agg(F.count("*").alias("carts"))
+    lines = t.read("cart_product", "cart_id", "product_shop_id").where("cart_id is not null and product_shop_id is not null")
+    items = dealt(lines, lines.count(), "cart_id").join(delivered, "cart_id", "left_semi").distinct()
+    most = items.groupBy("cart_id").agg(F.count("*").alias("n")) \
+        .agg(F.coalesce(F.sum(F.col("n") * (F.col("n") - 1) / 2), F.lit(0)).cast("long")).first()[0]
+    pairs = items.toDF("cart_id", "a").join(items.toDF("cart_id", "b"), "cart_id").where("a < b").select("a", "b")
+    pairs = dealt(pairs, most, ["a", "b"], per_task).groupBy("a", "b").agg(F.count("*").alias("carts"))
     names = ["product_shop_id", "companion_id"]
     both = pairs.select("carts", F.inline(F.array(*[F.struct(*[F.col(c).alias(n) for c, n in zip(order, names)]) for order in ("ab", "ba")])))
     best = Window.partitionBy("product_shop_id").orderBy(F.desc("carts"), "companion_id")
-    top = both.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= keep)
+    top = dealt(both, most, "product_shop_id", per_task).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= keep)
     sizes = items.groupBy("product_shop_id").agg(F.count("*").alias("n"))
     total = items.agg(F.count_distinct("cart_id").alias("total"))
     return top.join(sizes, "product_shop_id").join(sizes.toDF("companion_id", "m"), "companion_id").crossJoin(total) \

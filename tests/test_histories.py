@@ -127,6 +127,16 @@ def test_companions_equal_counting_pairs(spark, tmp_path):
         assert abs(x.lift - x.confidence / (one[x.companion_id] / sum(map(bool, sets)))) < 1e-9
 
 
+def test_pairs_of_items_get_more_tasks_as_they_grow(spark, tmp_path):
+    root = make_db(spark, str(tmp_path), cart=[{"id": i, "status": "delivered"} for i in range(2)],
+                   cart_product=[{"id": 100 * i + p, "cart_id": i, "product_shop_id": p} for i in range(2) for p in range(i, 30)])
+    some, many = analytics.product_companions(spark, root), analytics.product_companions(spark, root, per_task=20)
+    tasks = -(-(30 * 29 // 2 + 29 * 28 // 2) // 20)
+    plan = many._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RepartitionByExpression") == 2 and plan.count(f", {tasks}") == 2
+    assert sorted(some.collect()) == sorted(many.collect()) and many.count() == 300
+
+
 def test_nps_by_how_the_order_went(spark, tmp_path):
     """Made-up survey answers to a late order and to one in time."""
     data = [{"id": str(i), "survey_type": "nps", "score": s, "updated_at": 1, "person_properties": {"order_id": o, "company": "Lidl"}}
